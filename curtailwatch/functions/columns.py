@@ -99,7 +99,7 @@ def file_date(file_name: ColumnOrName, prefix: str = "inverter_d_", suffix: str
     """
     pattern = "^" + prefix.replace(".", r"\.") + r"(\d{8})" + suffix.replace(".", r"\.") + "$"
     digits = F.regexp_extract(_col(file_name), pattern, 1)
-    return F.when(digits != "", F.try_to_date(digits, F.lit("yyyyMMdd")))
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
 def date_spine(spark, start: date, end: date, name: str = "report_date"):

@@ -12,8 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curtailwatch.config import RunConfig
+from curtailwatch.operators.scope import inverter_today_snapshot as today_snapshot_of
+from curtailwatch.plans import refresh
 from curtailwatch.plans.daily import DailyPlan
-from curtailwatch.sources.tables import DailyInputs, scheduled_run
+from curtailwatch.sources import history_store as hs
+from curtailwatch.sources.snapshots import CsvSnapshot
+from curtailwatch.sources.tables import DailyInputs, read_table, scheduled_run
+from curtailwatch.sources.workspace import fresh_folder
+from curtailwatch import schemas
 
 
 def daily_plan(spark: SparkSession, folder: str, run: RunConfig | None = None, **options) -> DailyPlan:
@@ -247,3 +253,88 @@ def tier_resolution_summary(spark: SparkSession, folder: str, run: RunConfig | N
 def template_hours_all_days(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
     """Template hours for every station and window day."""
     return daily_plan(spark, folder, run).template_hours_all_days
+
+
+# Jobs that write ------------------------------------------------------------
+# Each starts a fresh workspace under the session's shared checkpoint folder,
+# seeded with the store and published table found in ``folder`` as left by
+# earlier runs, performs its writes, and returns what it reads back.
+
+
+def _workspace(spark: SparkSession, folder: str, purpose: str, store: bool = False,
+               loss: bool = False) -> refresh.Workspace:
+    workspace = refresh.Workspace(spark, fresh_folder(spark, purpose))
+    if store:
+        refresh.seed_table(workspace.store, read_table(spark, folder, "inverter_store"))
+    if loss:
+        refresh.seed_table(workspace.loss, read_table(spark, folder, "limit_loss"))
+    return workspace
+
+
+def missing_history_dates(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """Window days that the history store left in ``folder`` does not hold."""
+    run = run or scheduled_run(spark, folder)
+    return hs.missing_history_dates(spark, read_table(spark, folder, "inverter_store"), run)
+
+
+def expire_history_store(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """The history store after dropping days before the window."""
+    run = run or scheduled_run(spark, folder)
+    workspace = _workspace(spark, folder, "expire_history_store", store=True)
+    return refresh.expire_only(workspace, run)
+
+
+def backfill_history_store(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """The history store after fetching its missing window days and expiring old ones."""
+    run = run or scheduled_run(spark, folder)
+    workspace = _workspace(spark, folder, "backfill_history_store", store=True)
+    hs.backfill_history(workspace.store, read_table(spark, folder, "inverter_history"), run)
+    return workspace.store.read()
+
+
+def backfill_refresh_days(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """The history store after refetching every window day from the source."""
+    run = run or scheduled_run(spark, folder)
+    workspace = _workspace(spark, folder, "backfill_refresh_days", store=True)
+    hs.backfill_history(workspace.store, read_table(spark, folder, "inverter_history"), run,
+                        refresh_days=True)
+    return workspace.store.read()
+
+
+def refresh_inputs(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """Snapshot the day's scoped inputs and bring the history store up to date."""
+    run = run or scheduled_run(spark, folder)
+    workspace = _workspace(spark, folder, "refresh_inputs", store=True)
+    return refresh.refresh_inputs(DailyInputs.from_folder(spark, folder), workspace, run)
+
+
+def publish_daily_loss(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """The published loss table after replacing the run day with the new estimate."""
+    run = run or scheduled_run(spark, folder)
+    workspace = _workspace(spark, folder, "publish_daily_loss", loss=True)
+    return refresh.publish_daily_loss(DailyInputs.from_folder(spark, folder), workspace, run)
+
+
+def daily_curtailment_run(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """Refresh the inputs, estimate from the refreshed store, and publish the day."""
+    run = run or scheduled_run(spark, folder)
+    workspace = _workspace(spark, folder, "daily_curtailment_run", store=True, loss=True)
+    return refresh.daily_curtailment_run(DailyInputs.from_folder(spark, folder), workspace, run)
+
+
+def loss_history_recompute(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """Recompute and republish every day of the today feed, each with its own window."""
+    run = run or scheduled_run(spark, folder)
+    inputs = DailyInputs.from_folder(spark, folder)
+    workspace = _workspace(spark, folder, "loss_history_recompute", loss=True)
+    return refresh.loss_history_recompute(inputs, workspace, refresh.feed_days(inputs.inverter_today), run)
+
+
+def csv_snapshot_round_trip(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """Today's snapshot written as headed CSV (replacing an earlier copy) and read back."""
+    run = run or scheduled_run(spark, folder)
+    snapshot = today_snapshot_of(read_table(spark, folder, "inverter_today"), run)
+    csv = CsvSnapshot(spark, fresh_folder(spark, "csv_snapshot"), schemas.TODAY_SNAPSHOT)
+    csv.write(snapshot.limit(0))
+    csv.write(snapshot)
+    return csv.read()

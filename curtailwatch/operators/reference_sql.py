@@ -435,6 +435,57 @@ WHERE d.template_machine = 1
 GROUP BY h.station_code, h.report_date
 """
 
+EXPIRE_HISTORY_STORE_SQL = """
+SELECT st.station_code, st.device_code, st.report_date, st.device_capacity, st.inverter_actual_power
+FROM inverter_store st, run
+WHERE st.report_date >= run.win_start
+"""
+
+WINDOW_DAYS_SQL = """
+SELECT CAST(unnest(generate_series(CAST(win_start AS TIMESTAMP), CAST(win_end AS TIMESTAMP),
+                                   INTERVAL 1 DAY)) AS DATE) AS report_date
+FROM run
+"""
+
+MISSING_HISTORY_DATES_SQL = """
+SELECT w.report_date FROM window_days w
+WHERE NOT EXISTS (SELECT 1 FROM inverter_store st WHERE st.report_date = w.report_date)
+"""
+
+BACKFILL_HISTORY_STORE_SQL = """
+SELECT * FROM expire_history_store
+UNION ALL
+SELECT h.station_code, h.device_code, h.report_date, h.device_capacity, h.inverter_actual_power
+FROM inverter_history h
+WHERE h.report_date IN (SELECT report_date FROM missing_history_dates)
+"""
+
+BACKFILL_REFRESH_DAYS_SQL = """
+SELECT h.station_code, h.device_code, h.report_date, h.device_capacity, h.inverter_actual_power
+FROM inverter_history h, run
+WHERE h.report_date BETWEEN run.win_start AND run.win_end
+"""
+
+CLEAN_STORE_HISTORY_SQL = """
+SELECT h.station_code, h.device_code AS device_full_code, h.report_date, h.device_capacity,
+       h.inverter_actual_power
+FROM backfill_history_store h, run
+WHERE h.report_date BETWEEN run.win_start AND run.win_end
+  AND h.inverter_actual_power > 0 AND NOT isnan(h.inverter_actual_power)
+"""
+
+PUBLISH_DAILY_LOSS_SQL = """
+SELECT l.station_code, l.report_date, l.limit_power, l.updatetime
+FROM limit_loss l, run
+WHERE l.report_date <> run.d
+UNION ALL
+SELECT * FROM curtailment_loss
+"""
+
+HISTORY_SOURCE_SQL = """
+SELECT station_code, device_code, report_date, device_capacity, inverter_actual_power FROM inverter_history
+"""
+
 # Each step: its SQL body and the steps it reads.
 STEPS: dict[str, tuple[str, tuple[str, ...]]] = {
     "run": (RUN_SQL, ()),
@@ -499,6 +550,15 @@ STEPS: dict[str, tuple[str, tuple[str, ...]]] = {
                                                               "station_tiers", "unresolved_tier30_stations",
                                                               "reference_days_regression", "reference_days")),
     "template_hours_all_days": (TEMPLATE_HOURS_ALL_DAYS_SQL, ("clean_inverter_history",)),
+    "expire_history_store": (EXPIRE_HISTORY_STORE_SQL, ("run",)),
+    "window_days": (WINDOW_DAYS_SQL, ("run",)),
+    "missing_history_dates": (MISSING_HISTORY_DATES_SQL, ("window_days",)),
+    "backfill_history_store": (BACKFILL_HISTORY_STORE_SQL, ("expire_history_store", "missing_history_dates")),
+    "backfill_refresh_days": (BACKFILL_REFRESH_DAYS_SQL, ("run",)),
+    "refresh_inputs": ("SELECT * FROM backfill_history_store", ("backfill_history_store",)),
+    "publish_daily_loss": (PUBLISH_DAILY_LOSS_SQL, ("run", "curtailment_loss")),
+    "csv_snapshot_round_trip": ("SELECT * FROM inverter_today_snapshot", ("inverter_today_snapshot",)),
+    "dated_file_history_scan": (HISTORY_SOURCE_SQL, ()),
 }
 
 # Step bodies replaced by each correction.
@@ -514,6 +574,9 @@ OPTION_STEPS: dict[str, dict[str, tuple[str, tuple[str, ...]]]] = {
         "template_method_rows": (TEMPLATE_METHOD_ROWS_SKIP_UNPREDICTED_SQL,
                                  ("today_rows", "expected_inverter_generation")),
     },
+    "history_from_store": {
+        "clean_inverter_history": (CLEAN_STORE_HISTORY_SQL, ("run", "backfill_history_store")),
+    },
     "capacity_fallback": {
         "capacity_method_stations": (CAPACITY_METHOD_STATIONS_FALLBACK_SQL,
                                      ("station_tiers", "reference_days")),
