@@ -17,8 +17,9 @@ from curtailwatch.plans import refresh
 from curtailwatch.plans.daily import DailyPlan
 from curtailwatch.sources import history_store as hs
 from curtailwatch.sources.snapshots import CsvSnapshot
-from curtailwatch.sources.tables import DailyInputs, read_table, scheduled_run
+from curtailwatch.sources.tables import DailyInputs, read_table, scheduled_run, table_path
 from curtailwatch.sources.workspace import fresh_folder
+from curtailwatch.streaming import ingest as streams
 from curtailwatch import schemas
 
 
@@ -338,3 +339,36 @@ def csv_snapshot_round_trip(spark: SparkSession, folder: str, run: RunConfig | N
     csv.write(snapshot.limit(0))
     csv.write(snapshot)
     return csv.read()
+
+
+# Streaming jobs ---------------------------------------------------------------
+# The tables in ``folder`` are read as streams (each file arrives as data);
+# results land in a fresh workspace and are read back once caught up.
+
+
+def streaming_daily_irradiation(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """Daily irradiation per sensor, kept current from the telemetry stream."""
+    run = run or scheduled_run(spark, folder)
+    root = fresh_folder(spark, "streaming_daily_irradiation")
+    table = streams.irradiation_table(spark, f"{root}/irradiation")
+    streams.stream_daily_irradiation(spark, table_path(folder, "telemetry"), table, f"{root}/checkpoint", run)
+    return table.read()
+
+
+def streaming_history_ingest(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """The history store after streaming the source's daily rows into it."""
+    run = run or scheduled_run(spark, folder)
+    workspace = _workspace(spark, folder, "streaming_history_ingest", store=True)
+    streams.stream_history_ingest(spark, table_path(folder, "inverter_history"), workspace.store,
+                                  f"{workspace.root}/checkpoint", run)
+    return workspace.store.read()
+
+
+def streaming_loss_updates(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """The published table after republishing the day as today's rows and telemetry stream in."""
+    run = run or scheduled_run(spark, folder)
+    workspace = _workspace(spark, folder, "streaming_loss_updates", loss=True)
+    updates = streams.LossUpdates(spark, f"{workspace.root}/updates", DailyInputs.from_folder(spark, folder),
+                                  workspace.loss, run)
+    updates.run_until_caught_up(table_path(folder, "inverter_today"), table_path(folder, "telemetry"))
+    return workspace.loss.read()

@@ -486,6 +486,16 @@ HISTORY_SOURCE_SQL = """
 SELECT station_code, device_code, report_date, device_capacity, inverter_actual_power FROM inverter_history
 """
 
+STREAMING_DAILY_IRRADIATION_SQL = """
+SELECT "database", measurement,
+       TRY_CAST(replace(replace(measurement, 'S', ''), 'M203PT10M', '') AS BIGINT) AS station_code,
+       deviceCode, CAST(ts + INTERVAL 8 HOUR AS DATE) AS local_date, max(QX012_Max) AS max_qx012
+FROM (SELECT *, try_strptime("time", '%Y-%m-%dT%H:%M:%SZ') AS ts FROM telemetry)
+WHERE "database" <> '_internal' AND ends_with(measurement, '203PT10M')
+  AND QX012_Max IS NOT NULL AND ts IS NOT NULL
+GROUP BY "database", measurement, deviceCode, CAST(ts + INTERVAL 8 HOUR AS DATE)
+"""
+
 # Each step: its SQL body and the steps it reads.
 STEPS: dict[str, tuple[str, tuple[str, ...]]] = {
     "run": (RUN_SQL, ()),
@@ -559,6 +569,9 @@ STEPS: dict[str, tuple[str, tuple[str, ...]]] = {
     "publish_daily_loss": (PUBLISH_DAILY_LOSS_SQL, ("run", "curtailment_loss")),
     "csv_snapshot_round_trip": ("SELECT * FROM inverter_today_snapshot", ("inverter_today_snapshot",)),
     "dated_file_history_scan": (HISTORY_SOURCE_SQL, ()),
+    "streaming_daily_irradiation": (STREAMING_DAILY_IRRADIATION_SQL, ()),
+    "streaming_history_ingest": ("SELECT * FROM backfill_history_store", ("backfill_history_store",)),
+    "streaming_loss_updates": ("SELECT * FROM publish_daily_loss", ("publish_daily_loss",)),
 }
 
 # Step bodies replaced by each correction.
