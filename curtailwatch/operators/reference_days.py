@@ -33,26 +33,40 @@ def station_regression_fit(candidates: DataFrame, tiers: DataFrame) -> DataFrame
     ``1 - SSres / SStot``, which for a least-squares line with intercept
     equals the squared correlation.
     """
-    x, y = F.col("resource_value"), F.col("inverter_actual_power")
     moments = (candidates
                .join(stations_in_tier(tiers, 30), "station_code", "left_semi")
                .groupBy("station_code")
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.regr_slope(y, x).alias("_slope"),
-                    F.regr_intercept(y, x).alias("_intercept"),
-                    F.regr_r2(y, x).alias("_r2"),
-                    F.var_pop(x).alias("_var_x"),
-                    F.var_pop(y).alias("_var_y"),
-                    F.avg(y).alias("_mean_y")))
+               .agg(*_fit_moments()))
+    return moments.select("station_code", *_fit_columns())
+
+
+def _fit_moments(window=None):
+    """Per-station moments of generation (y) against logged irradiation (x)."""
+    x, y = F.col("resource_value"), F.col("inverter_actual_power")
+    aggregates = {
+        "n": F.count(F.lit(1)),
+        "_slope": F.regr_slope(y, x),
+        "_intercept": F.regr_intercept(y, x),
+        "_r2": F.regr_r2(y, x),
+        "_var_x": F.var_pop(x),
+        "_var_y": F.var_pop(y),
+        "_mean_y": F.avg(y),
+    }
+    return [(agg.over(window) if window is not None else agg).alias(name) for name, agg in aggregates.items()]
+
+
+def _fit_columns():
+    """Line and R² from the moments, with the degenerate cases made explicit."""
     flat_x = F.col("_var_x") == 0
-    return moments.select(
-        "station_code", "n",
+    return [
+        F.col("n"),
         F.when(flat_x, F.lit(0.0)).otherwise(F.col("_slope")).alias("slope"),
         F.when(flat_x, F.col("_mean_y")).otherwise(F.col("_intercept")).alias("intercept"),
         F.when(F.col("n") == 1, F.lit(None).cast("double"))
          .when(F.col("_var_y") == 0, F.lit(1.0))
          .when(flat_x, F.lit(0.0))
-         .otherwise(F.col("_r2")).alias("r_square"))
+         .otherwise(F.col("_r2")).alias("r_square"),
+    ]
 
 
 def scored_candidates(candidates: DataFrame, fit: DataFrame) -> DataFrame:
@@ -139,3 +153,54 @@ def latest_uncurtailed_day(candidates: DataFrame) -> DataFrame:
 def reference_days(simple: DataFrame, nearest: DataFrame, regression: DataFrame) -> DataFrame:
     """All chosen days stacked, repeats kept."""
     return simple.unionByName(nearest).unionByName(regression)
+
+
+def all_reference_days(candidates: DataFrame, tiers: DataFrame, run: RunConfig) -> DataFrame:
+    """All three rules in one pass over the candidate days.
+
+    Equal to stacking ``reference_days_simple``, ``reference_days_nearest``
+    and ``reference_days_regression``, but the candidates are shuffled once
+    by station and each rule is a window over that partitioning: the line
+    is fitted with window aggregates, and each rule's ordering is one sort
+    within the station's partition.  The daily job uses this form so its
+    plan reads the candidate days and tiers once.
+    """
+    station = Window.partitionBy("station_code")
+    rows = (candidates
+            .join(tiers.select("station_code", "tier"), "station_code", "inner")
+            .select("*", *_fit_moments(station)))
+    rows = rows.select("*", *[c.alias("_fit_" + name) for c, name in
+                              zip(_fit_columns(), ("n", "slope", "intercept", "r_square"))])
+    predict = F.col("_fit_intercept") + F.col("_fit_slope") * F.col("resource_value")
+    deviation = relative_deviation(predict, "inverter_actual_power")
+    qualified = F.coalesce((F.col("tier") == 30) & (F.col("_fit_r_square") > run.r2_min)
+                           & (deviation <= run.tolerance) & (F.col("qx_deviation") <= run.tolerance),
+                           F.lit(False))
+    rows = rows.select("station_code", "report_date", "resource_value", "qx_deviation", "tier",
+                       qualified.alias("_qualified"), deviation.alias("_power_deviation"))
+    rows = rows.select(
+        "*",
+        F.row_number().over(station.orderBy(
+            F.col("_qualified").desc(), F.round("_power_deviation", run.deviation_digits).asc(),
+            F.col("report_date").asc())).alias("_regression_rank"),
+        F.max(F.col("_qualified").cast("int")).over(station).alias("_resolved"),
+        F.row_number().over(station.orderBy(
+            F.col("qx_deviation").asc_nulls_last(),
+            (F.col("qx_deviation").isNull() & (F.col("resource_value") == 0)).asc(),
+            F.col("report_date").desc())).alias("_nearest_rank"),
+        F.row_number().over(station.orderBy(
+            F.col("qx_deviation").asc_nulls_last(), F.col("report_date").asc())).alias("_simple_rank"),
+        F.max("report_date").over(station).alias("_latest"))
+    tier = F.col("tier")
+    regression = (tier == 30) & F.col("_qualified") & (F.col("_regression_rank") == 1)
+    nearest = (((tier == 7) | ((tier == 30) & (F.col("_resolved") == 0)))
+               & (F.col("_nearest_rank") <= run.nearest_k))
+    simple = (tier == 0) & (F.col("_simple_rank") == 1)
+    closest = F.coalesce(F.col("qx_deviation") <= run.tolerance, F.lit(False))
+    return (rows
+            .where(regression | nearest | simple)
+            .select("station_code",
+                    F.when(simple & ~closest, F.col("_latest")).otherwise(F.col("report_date"))
+                     .alias("report_date"),
+                    F.when(regression, F.lit(30)).when(nearest, F.lit(7)).otherwise(F.lit(0))
+                     .alias("type")))

@@ -9,6 +9,8 @@ caller acts on a returned DataFrame.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -17,14 +19,38 @@ from curtailwatch.config import RunConfig
 from curtailwatch.operators import (audit, candidates, capacity_method, irradiation, loss,
                                     reference_days, scope, template_method, tiers)
 from curtailwatch.sources.tables import DailyInputs
+from curtailwatch.sources.workspace import shared_folder
 
 
-class DailyPlan:
-    """All steps of one run over ``inputs`` with parameters ``run``."""
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage (a lost executor never forces the upstream scans
+    to rerun), computes the result exactly once, and gives the planner the
+    table's real size for its join choices.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/curtailwatch/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
-    def __init__(self, inputs: DailyInputs, run: RunConfig):
+
+class DailyPlan:
+    """All steps of one run over ``inputs`` with parameters ``run``.
+
+    The reference days are chosen by one windowed pass over the candidate
+    days (``all_reference_days``), so the plan reads the candidates once;
+    the step-by-step rule results remain available as properties.
+    ``materialize``, when given (for example ``checkpointed``), is applied
+    to the reference days, the point where the estimate's two halves meet,
+    so that a very long job can cut its lineage there.
+    """
+
+    def __init__(self, inputs: DailyInputs, run: RunConfig,
+                 materialize: Callable[[DataFrame], DataFrame] | None = None):
         self.inputs = inputs
         self.run = run
+        self._materialize = materialize or (lambda df: df)
 
     # Scope -------------------------------------------------------------
     @cached_property
@@ -132,8 +158,8 @@ class DailyPlan:
 
     @cached_property
     def reference_days(self) -> DataFrame:
-        return reference_days.reference_days(self.reference_days_simple, self.reference_days_nearest,
-                                             self.reference_days_regression)
+        return self._materialize(reference_days.all_reference_days(self.candidate_days, self.station_tiers,
+                                                                   self.run))
 
     # Template method ---------------------------------------------------
     @cached_property
