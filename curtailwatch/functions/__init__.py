@@ -17,6 +17,7 @@ from curtailwatch.functions.columns import (
     relative_deviation,
     scale_irradiation,
     station_from_measurement,
+    wall_clock,
 )
 
 __all__ = [
@@ -32,4 +33,5 @@ __all__ = [
     "relative_deviation",
     "scale_irradiation",
     "station_from_measurement",
+    "wall_clock",
 ]

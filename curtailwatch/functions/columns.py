@@ -41,6 +41,15 @@ def parse_utc(text: ColumnOrName) -> Column:
     )
 
 
+def wall_clock(moment) -> Column:
+    """A zone-free timestamp literal for a naive ``datetime``.
+
+    Built from text, so neither the session nor the machine time zone can
+    shift it (a plain ``lit(datetime)`` is a zone-aware instant).
+    """
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def local_time(utc: ColumnOrName, offset_hours: int) -> Column:
     """Shift a zone-free UTC timestamp to the stations' local wall clock."""
     return _col(utc) + F.make_dt_interval(F.lit(0), F.lit(offset_hours))

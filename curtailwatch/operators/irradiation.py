@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curtailwatch.config import RunConfig
-from curtailwatch.functions import local_date, local_time, parse_utc, station_from_measurement
+from curtailwatch.functions import local_date, local_time, parse_utc, station_from_measurement, wall_clock
 
 
 def weather_series(telemetry: DataFrame, run: RunConfig) -> DataFrame:
@@ -25,7 +25,7 @@ def weather_series(telemetry: DataFrame, run: RunConfig) -> DataFrame:
             .where((F.col("database") != run.internal_database)
                    & F.col("measurement").endswith(run.weather_suffix))
             .withColumn("time_utc", parse_utc("time"))
-            .where((F.col("time_utc") > F.lit(run.telemetry_from)) & (F.col("time_utc") <= F.lit(run.now))))
+            .where((F.col("time_utc") > wall_clock(run.telemetry_from)) & (F.col("time_utc") <= wall_clock(run.now))))
 
 
 def weather_series_catalog(telemetry: DataFrame, run: RunConfig) -> DataFrame:
@@ -41,7 +41,7 @@ def weather_readings(telemetry: DataFrame, run: RunConfig, catalog: DataFrame |
     """Readings of catalogued series since local midnight of D, with local times."""
     catalog = catalog if catalog is not None else weather_series_catalog(telemetry, run)
     return (weather_series(telemetry, run)
-            .where(F.col("time_utc") >= F.lit(run.local_midnight_utc))
+            .where(F.col("time_utc") >= wall_clock(run.local_midnight_utc))
             .join(catalog, ["database", "measurement"], "inner")
             .select("database", "measurement", "station_code", "deviceCode", "time_utc",
                     local_time("time_utc", run.utc_offset_hours).alias("local_time"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curtailwatch.config import RunConfig
+from curtailwatch.functions import wall_clock
 
 METHODS = ("template", "capacity")
 
@@ -30,7 +31,7 @@ def station_loss_by_method(template_loss: DataFrame, capacity_loss: DataFrame) -
 def curtailment_loss(by_method: DataFrame, run: RunConfig) -> DataFrame:
     """Published rows: the positive losses stamped with the run time."""
     return by_method.select("station_code", "report_date", "limit_power",
-                            F.lit(run.run_stamp).cast("timestamp_ntz").alias("updatetime"))
+                            wall_clock(run.run_stamp).alias("updatetime"))
 
 
 def method_loss_totals(by_method: DataFrame) -> DataFrame:

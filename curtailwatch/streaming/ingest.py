@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from curtailwatch import schemas
 from curtailwatch.config import RunConfig
-from curtailwatch.functions import local_date, parse_utc, station_from_measurement
+from curtailwatch.functions import local_date, parse_utc, station_from_measurement, wall_clock
 from curtailwatch.plans.daily import DailyPlan
 from curtailwatch.sources import fs
 from curtailwatch.sources.publish import replace_day
@@ -180,7 +180,7 @@ class LossUpdates:
                             files_per_batch: int | None = None) -> None:
         run = self.run
         todays = lambda df: df.where(F.col("data_date") == F.lit(run.as_of))
-        recent = lambda df: df.where(parse_utc("time") > F.lit(run.telemetry_from))
+        recent = lambda df: df.where(parse_utc("time") > wall_clock(run.telemetry_from))
         for stream, path, table, schema, relevant in (
                 ("inverter_today", today_path, self.today, schemas.INVERTER_TODAY, todays),
                 ("telemetry", telemetry_path, self.telemetry, schemas.TELEMETRY, recent)):
