@@ -6,7 +6,21 @@ from curtailwatch import jobs
 from curtailwatch.operators.reference_sql import STEPS, reference_sql
 from rowcompare import diff_rows, duckdb_over
 
-STEP_QUERIES = [name for name in STEPS if hasattr(jobs, name)]
+WRITING_QUERIES = {
+    "missing_history_dates": ("missing_history_dates",),
+    "expire_history_store": ("expire_history_store",),
+    "backfill_history_store": ("backfill_history_store",),
+    "backfill_refresh_days": ("backfill_refresh_days",),
+    "refresh_inputs": ("refresh_inputs",),
+    "publish_daily_loss": ("publish_daily_loss",),
+    "daily_curtailment_run": ("publish_daily_loss", "history_from_store"),
+    "csv_snapshot_round_trip": ("csv_snapshot_round_trip",),
+    "streaming_daily_irradiation": ("streaming_daily_irradiation",),
+    "streaming_history_ingest": ("streaming_history_ingest",),
+    "streaming_loss_updates": ("streaming_loss_updates",),
+}
+
+STEP_QUERIES = [name for name in STEPS if hasattr(jobs, name) and name not in WRITING_QUERIES]
 OPTION_QUERIES = {
     "curtailment_loss_pooled_templates": "pool_templates",
     "curtailment_loss_sensor_agg": "sensor_agg",
@@ -41,3 +55,8 @@ def test_odd_tables_match_sql(spark, odd_dir, name):
     else:
         sql = reference_sql(name)
     _check(spark, odd_dir, name, sql)
+
+
+@pytest.mark.parametrize("name", sorted(WRITING_QUERIES))
+def test_writing_job_matches_sql(spark, sf001, name):
+    _check(spark, sf001, name, reference_sql(*WRITING_QUERIES[name]))
