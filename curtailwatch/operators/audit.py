@@ -55,25 +55,21 @@ def capacity_mismatches(snapshot: DataFrame, devices: DataFrame, run: RunConfig)
             .distinct())
 
 
-def tier_resolution_summary(tiers: DataFrame, simple_choices: DataFrame, nearest: DataFrame,
-                            unresolved: DataFrame, regression: DataFrame,
-                            reference_days: DataFrame) -> DataFrame:
-    """Stations per rule path; all paths listed, 0 when empty."""
+def tier_resolution_summary(tiers: DataFrame, choices: DataFrame) -> DataFrame:
+    """Stations per rule path; all paths listed, 0 when empty.
+
+    ``choices`` are the reference days with the rule path that chose each
+    (``all_reference_days``); the capacity path and stations left without
+    any reference day come from the tiers.
+    """
     spark = tiers.sparkSession
-    tier7 = tiers.where(F.col("tier") == 7).select("station_code")
-    nearest_stations = nearest.select("station_code")
 
     def path(df, name):
         return df.select(F.lit(name).alias("path"), "station_code")
 
-    members = (path(simple_choices.where(F.col("closest")), "tier0_closest")
-               .unionByName(path(simple_choices.where(~F.col("closest")), "tier0_latest"))
-               .unionByName(path(nearest_stations.join(tier7, "station_code", "left_semi"), "tier7_direct"))
-               .unionByName(path(nearest_stations.join(unresolved, "station_code", "left_semi"),
-                                 "tier7_fallback"))
-               .unionByName(path(regression, "tier30_regression"))
+    members = (choices.select("path", "station_code")
                .unionByName(path(tiers.where(F.col("capacity_method")), "capacity"))
-               .unionByName(path(tiers.join(reference_days, "station_code", "left_anti"), "no_reference")))
+               .unionByName(path(tiers.join(choices, "station_code", "left_anti"), "no_reference")))
     counts = members.groupBy("path").agg(F.countDistinct("station_code").alias("stations"))
     labels = spark.createDataFrame([(p,) for p in RESOLUTION_PATHS], "path string")
     return labels.join(counts, "path", "left").select(

@@ -163,7 +163,8 @@ def all_reference_days(candidates: DataFrame, tiers: DataFrame, run: RunConfig)
     by station and each rule is a window over that partitioning: the line
     is fitted with window aggregates, and each rule's ordering is one sort
     within the station's partition.  The daily job uses this form so its
-    plan reads the candidate days and tiers once.
+    plan reads the candidate days and tiers once.  ``path`` names the rule
+    branch that chose each row (see ``audit.RESOLUTION_PATHS``).
     """
     station = Window.partitionBy("station_code")
     rows = (candidates
@@ -197,10 +198,16 @@ def all_reference_days(candidates: DataFrame, tiers: DataFrame, run: RunConfig)
                & (F.col("_nearest_rank") <= run.nearest_k))
     simple = (tier == 0) & (F.col("_simple_rank") == 1)
     closest = F.coalesce(F.col("qx_deviation") <= run.tolerance, F.lit(False))
+    path = (F.when(regression, F.lit("tier30_regression"))
+            .when(nearest & (tier == 7), F.lit("tier7_direct"))
+            .when(nearest, F.lit("tier7_fallback"))
+            .when(closest, F.lit("tier0_closest"))
+            .otherwise(F.lit("tier0_latest")))
     return (rows
             .where(regression | nearest | simple)
             .select("station_code",
                     F.when(simple & ~closest, F.col("_latest")).otherwise(F.col("report_date"))
                      .alias("report_date"),
                     F.when(regression, F.lit(30)).when(nearest, F.lit(7)).otherwise(F.lit(0))
-                     .alias("type")))
+                     .alias("type"),
+                    path.alias("path")))

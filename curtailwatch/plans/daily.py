@@ -157,10 +157,14 @@ class DailyPlan:
         return reference_days.latest_uncurtailed_day(self.candidate_days)
 
     @cached_property
-    def reference_days(self) -> DataFrame:
+    def reference_day_choices(self) -> DataFrame:
         return self._materialize(reference_days.all_reference_days(self.candidate_days, self.station_tiers,
                                                                    self.run))
 
+    @cached_property
+    def reference_days(self) -> DataFrame:
+        return self.reference_day_choices.select("station_code", "report_date", "type")
+
     # Template method ---------------------------------------------------
     @cached_property
     def today_rows(self) -> DataFrame:
@@ -257,6 +261,4 @@ class DailyPlan:
 
     @cached_property
     def tier_resolution_summary(self) -> DataFrame:
-        return audit.tier_resolution_summary(self.station_tiers, self.simple_rule_choices,
-                                             self.reference_days_nearest, self.unresolved_tier30_stations,
-                                             self.reference_days_regression, self.reference_days)
+        return audit.tier_resolution_summary(self.station_tiers, self.reference_day_choices)
