@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curtailwatch.config import RunConfig
+from curtailwatch.operators import reports
 from curtailwatch.operators.scope import inverter_today_snapshot as today_snapshot_of
 from curtailwatch.plans import refresh
 from curtailwatch.plans.daily import DailyPlan
@@ -372,3 +373,23 @@ def streaming_loss_updates(spark: SparkSession, folder: str, run: RunConfig | No
                                   workspace.loss, run)
     updates.run_until_caught_up(table_path(folder, "inverter_today"), table_path(folder, "telemetry"))
     return workspace.loss.read()
+
+
+# Reports ----------------------------------------------------------------------
+
+
+def published_loss_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's record in the published loss table."""
+    return reports.published_loss_by_station(read_table(spark, folder, "limit_loss"))
+
+
+def template_offline_days(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """Window days on which a station's templates produced nothing but ordinary inverters did."""
+    plan = daily_plan(spark, folder, run)
+    return reports.template_offline_days(plan.clean_inverter_history, plan.inputs.devices, plan.run)
+
+
+def loss_rerun_changes(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """What replacing the run day would change in the published table, per station."""
+    plan = daily_plan(spark, folder, run)
+    return reports.loss_rerun_changes(read_table(spark, folder, "limit_loss"), plan.curtailment_loss, plan.run)

@@ -496,6 +496,41 @@ WHERE "database" <> '_internal' AND ends_with(measurement, '203PT10M')
 GROUP BY "database", measurement, deviceCode, CAST(ts + INTERVAL 8 HOUR AS DATE)
 """
 
+PUBLISHED_LOSS_BY_STATION_SQL = """
+SELECT station_code, count(*) AS days, sum(n) AS "rows",
+       count(*) FILTER (WHERE n > 1) AS repeated_days,
+       sum(loss) AS total_loss, max(report_date) AS last_day,
+       sum(loss) / count(*) AS mean_daily_loss
+FROM (SELECT station_code, report_date, count(*) AS n, sum(limit_power) AS loss
+      FROM limit_loss GROUP BY station_code, report_date)
+GROUP BY station_code
+"""
+
+TEMPLATE_OFFLINE_DAYS_SQL = """
+SELECT station_code, report_date, ordinary_producing
+FROM (SELECT h.station_code, h.report_date,
+             count(DISTINCT CASE WHEN d.template_machine = 1 THEN h.device_full_code END) AS templates_producing,
+             count(DISTINCT CASE WHEN d.template_machine = 0 THEN h.device_full_code END) AS ordinary_producing
+      FROM clean_inverter_history h
+      JOIN devices d ON d.station_code = h.station_code AND d.device_full_code = h.device_full_code
+                    AND d.device_type_code IN (201, 206)
+      GROUP BY h.station_code, h.report_date) p
+WHERE templates_producing = 0 AND ordinary_producing > 0
+  AND EXISTS (SELECT 1 FROM devices t WHERE t.station_code = p.station_code
+              AND t.device_type_code IN (201, 206) AND t.template_machine = 1)
+"""
+
+LOSS_RERUN_CHANGES_SQL = """
+SELECT coalesce(p.station_code, e.station_code) AS station_code,
+       coalesce(p.n, 0) AS published_rows, coalesce(p.total, 0.0) AS published,
+       coalesce(e.n, 0) AS estimated_rows, coalesce(e.total, 0.0) AS estimated,
+       coalesce(e.total, 0.0) - coalesce(p.total, 0.0) AS change
+FROM (SELECT station_code, count(*) AS n, sum(limit_power) AS total
+      FROM limit_loss WHERE report_date = (SELECT d FROM run) GROUP BY station_code) p
+FULL JOIN (SELECT station_code, count(*) AS n, sum(limit_power) AS total
+           FROM curtailment_loss GROUP BY station_code) e ON e.station_code = p.station_code
+"""
+
 # Each step: its SQL body and the steps it reads.
 STEPS: dict[str, tuple[str, tuple[str, ...]]] = {
     "run": (RUN_SQL, ()),
@@ -570,6 +605,9 @@ STEPS: dict[str, tuple[str, tuple[str, ...]]] = {
     "csv_snapshot_round_trip": ("SELECT * FROM inverter_today_snapshot", ("inverter_today_snapshot",)),
     "dated_file_history_scan": (HISTORY_SOURCE_SQL, ()),
     "streaming_daily_irradiation": (STREAMING_DAILY_IRRADIATION_SQL, ()),
+    "published_loss_by_station": (PUBLISHED_LOSS_BY_STATION_SQL, ()),
+    "template_offline_days": (TEMPLATE_OFFLINE_DAYS_SQL, ("clean_inverter_history",)),
+    "loss_rerun_changes": (LOSS_RERUN_CHANGES_SQL, ("run", "curtailment_loss")),
     "streaming_history_ingest": ("SELECT * FROM backfill_history_store", ("backfill_history_store",)),
     "streaming_loss_updates": ("SELECT * FROM publish_daily_loss", ("publish_daily_loss",)),
 }
