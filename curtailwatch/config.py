@@ -2,8 +2,8 @@
 
 Every rule constant lives in one frozen object, so a run is fully described
 by its ``RunConfig`` and no step reads a clock.  The named corrections at the
-bottom are off by default: by default the job reproduces the established
-daily estimate, including its known quirks.
+bottom are off by default: by default the job computes the standard daily
+estimate, including its known weaknesses.
 """
 
 from __future__ import annotations
