@@ -152,3 +152,14 @@ def test_refresh_twice_leaves_outputs_unchanged(spark, tmp_path, data_root):
     assert first == second
     assert snaps == {k: sorted(map(tuple, t.read().collect())) for k, t in workspace.snapshots.items()}
     assert min(r[2] for r in first) >= run.window_start
+
+
+def test_many_writes_read_as_one_scan_with_day_pruning(spark, tmp_path):
+    store = hs.history_store(spark, str(tmp_path / "store"))
+    for n in range(1, 6):
+        store.append(spark.createDataFrame(history_rows([day(n)]), schemas.INVERTER_HISTORY))
+    df = store.read().where("report_date = DATE'2024-01-28'")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert "PartitionFilters" in plan
+    assert df.count() == 2
