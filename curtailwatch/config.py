@@ -8,7 +8,7 @@ estimate, including its known weaknesses.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 
 
@@ -43,7 +43,6 @@ class RunConfig:
     sensor_agg: bool = False
     skip_unpredicted: bool = False
     capacity_fallback: bool = False
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @classmethod
     def scheduled(cls, as_of: date, run_hour_local: int = 20, **kwargs) -> "RunConfig":

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curtailwatch import schemas
 from curtailwatch.config import RunConfig
@@ -25,9 +24,6 @@ from curtailwatch.sources.publish import loss_table, replace_day, replace_days
 from curtailwatch.sources.tables import DailyInputs
 from curtailwatch.sources.versioned import VersionedTable
 
-LOG_SNAPSHOT = schemas.STATION_LOG
-IRRADIATION_SNAPSHOT = schemas.IRRADIATION
-
 
 @dataclass
 class Workspace:
@@ -50,10 +46,10 @@ class Workspace:
     @property
     def snapshots(self) -> dict[str, VersionedTable]:
         return {
-            "station_log": self.snapshot("station_log", LOG_SNAPSHOT),
+            "station_log": self.snapshot("station_log", schemas.STATION_LOG),
             "devices": self.snapshot("devices", schemas.DEVICES),
             "inverter_today": self.snapshot("inverter_today", schemas.TODAY_SNAPSHOT),
-            "irradiation": self.snapshot("irradiation", IRRADIATION_SNAPSHOT),
+            "irradiation": self.snapshot("irradiation", schemas.IRRADIATION),
         }
 
 
@@ -136,9 +132,6 @@ def seed_table(table: VersionedTable, rows: DataFrame) -> VersionedTable:
 
 
 def expire_only(workspace: Workspace, run: RunConfig) -> DataFrame:
+    """Expire the store's old days; returns the store."""
     hs.expire_history(workspace.store, run)
     return workspace.store.read()
-
-
-def window_rows(df: DataFrame, run: RunConfig) -> DataFrame:
-    return df.where(F.col("report_date").between(F.lit(run.window_start), F.lit(run.window_end)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from datetime import date, datetime
 
 import duckdb
@@ -15,6 +16,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with each input table as a view under its own name."""
     con = duckdb.connect()
     for name in TABLES:
+        if not os.path.exists(f"{folder}/{name}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
