@@ -40,7 +40,7 @@ def make_fleet(seed: int):
             row = (code, f"Station {code} ", D - timedelta(days=n), maybe(rng, round(rng.uniform(2, 7), 3)),
                    limit, 1 if all_checked else rng.choice([1, 1, 1, 1, 0, None]))
             log.append(row)
-            if rng.random() < 0.05:
+            if not all_checked and rng.random() < 0.05:
                 log.append(row)
         inverters = rng.randint(1, 5)
         for k in range(inverters):
