@@ -38,6 +38,10 @@ class RunConfig:
     internal_database: str = "_internal"
     irradiation_field: str = "QX012_Max"
     telemetry_hours: int = 24
+    # Per-station tables are broadcast only when the curtailed stations,
+    # which bound every one of them, number at most this many; beyond it
+    # the join strategy is left to adaptive execution.
+    broadcast_station_limit: int = 2_000_000
     # Corrections, off by default.
     pool_templates: bool = False
     sensor_agg: bool = False

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curtailwatch.config import RunConfig
 from curtailwatch.operators import (audit, candidates, capacity_method, irradiation, loss,
@@ -52,6 +53,18 @@ class DailyPlan:
         self.run = run
         self._materialize = materialize or (lambda df: df)
 
+    # Broadcasting per-station tables --------------------------------------
+    @cached_property
+    def station_bound(self) -> int:
+        """Number of curtailed stations: an upper bound on every per-station table."""
+        return self.curtailed_stations.count()
+
+    def per_station(self, df: DataFrame) -> DataFrame:
+        """``df`` (at most one row per curtailed station) marked for broadcast when that is small."""
+        if self.station_bound <= self.run.broadcast_station_limit:
+            return F.broadcast(df)
+        return df
+
     # Scope -------------------------------------------------------------
     @cached_property
     def curtailed_stations(self) -> DataFrame:
@@ -59,11 +72,12 @@ class DailyPlan:
 
     @cached_property
     def station_log_window(self) -> DataFrame:
-        return scope.station_log_window(self.inputs.station_log, self.curtailed_stations, self.run)
+        return scope.station_log_window(self.inputs.station_log, self.per_station(self.curtailed_stations),
+                                        self.run)
 
     @cached_property
     def inverter_devices(self) -> DataFrame:
-        return scope.inverter_devices(self.inputs.devices, self.curtailed_stations, self.run)
+        return scope.inverter_devices(self.inputs.devices, self.per_station(self.curtailed_stations), self.run)
 
     @cached_property
     def inverter_today_snapshot(self) -> DataFrame:
@@ -158,8 +172,8 @@ class DailyPlan:
 
     @cached_property
     def reference_day_choices(self) -> DataFrame:
-        return self._materialize(reference_days.all_reference_days(self.candidate_days, self.station_tiers,
-                                                                   self.run))
+        return self._materialize(reference_days.all_reference_days(
+            self.candidate_days, self.per_station(self.station_tiers), self.run))
 
     @cached_property
     def reference_days(self) -> DataFrame:
@@ -195,7 +209,7 @@ class DailyPlan:
     @cached_property
     def expected_inverter_generation(self) -> DataFrame:
         return template_method.expected_inverter_generation(self.mean_reference_hours, self.inverter_devices,
-                                                            self.template_hours_today)
+                                                            self.per_station(self.template_hours_today))
 
     @cached_property
     def template_method_rows(self) -> DataFrame:
@@ -223,11 +237,12 @@ class DailyPlan:
     @cached_property
     def station_capacity_today(self) -> DataFrame:
         return capacity_method.station_capacity_today(self.inverter_today_snapshot,
-                                                      self.capacity_method_stations)
+                                                      self.per_station(self.capacity_method_stations))
 
     @cached_property
     def capacity_method_loss(self) -> DataFrame:
-        return capacity_method.capacity_method_loss(self.today_rows, self.station_capacity_today, self.run)
+        return capacity_method.capacity_method_loss(self.today_rows, self.per_station(self.station_capacity_today),
+                                                    self.run)
 
     # Output ------------------------------------------------------------
     @cached_property

@@ -44,3 +44,16 @@ def test_history_is_read_by_two_subplans_at_most(plan_text):
     # the rest of the plan reuses their exchanges.
     distinct = {re.sub(r"#\d+", "", line.split("FileScan")[1]) for line in scans(plan_text, "inverter_history")}
     assert len(distinct) <= 2
+
+
+def test_per_station_tables_are_broadcast_behind_a_size_check(spark, sf001):
+    from curtailwatch.plans.daily import DailyPlan
+    from curtailwatch.sources.tables import DailyInputs, scheduled_run
+
+    inputs, run = DailyInputs.from_folder(spark, sf001), scheduled_run(spark, sf001)
+    small = DailyPlan(inputs, run).curtailment_loss._jdf.queryExecution().sparkPlan().toString()
+    large = DailyPlan(inputs, run.with_options(broadcast_station_limit=0)).curtailment_loss
+    large_plan = large._jdf.queryExecution().sparkPlan().toString()
+    assert small.count("BroadcastHashJoin") > large_plan.count("BroadcastHashJoin")
+    assert sorted(map(tuple, large.collect())) == sorted(
+        map(tuple, DailyPlan(inputs, run).curtailment_loss.collect()))
