@@ -11,8 +11,11 @@ can simply be started again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,20 +56,36 @@ class Workspace:
         }
 
 
-def write_snapshots(plan: DailyPlan, workspace: Workspace) -> None:
-    """Replace the four input snapshots of the run."""
+def snapshot_writes(plan: DailyPlan, workspace: Workspace) -> list[Callable[[], int]]:
+    """The four snapshot replacements of the run, each one commit."""
     snapshots = workspace.snapshots
-    snapshots["station_log"].replace_all(plan.station_log_window.drop("curtailed"))
-    snapshots["devices"].replace_all(plan.inverter_devices)
-    snapshots["inverter_today"].replace_all(plan.inverter_today_snapshot)
-    snapshots["irradiation"].replace_all(plan.daily_irradiation)
+    contents = {
+        "station_log": plan.station_log_window.drop("curtailed"),
+        "devices": plan.inverter_devices,
+        "inverter_today": plan.inverter_today_snapshot,
+        "irradiation": plan.daily_irradiation,
+    }
+    return [partial(snapshots[name].replace_all, df) for name, df in contents.items()]
+
+
+def run_together(tasks: list[Callable[[], int]]) -> None:
+    """Run independent writes as concurrent Spark jobs; re-raise the first failure.
+
+    Each task commits its own table, so a failed task leaves the others'
+    commits in place and its own table unchanged; rerunning is safe.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
 
 
 def refresh_inputs(inputs: DailyInputs, workspace: Workspace, run: RunConfig,
                    refresh_days: bool = False) -> DataFrame:
     """Snapshot the scoped inputs and backfill the history store; returns the store."""
-    write_snapshots(DailyPlan(inputs, run), workspace)
-    hs.backfill_history(workspace.store, inputs.inverter_history, run, refresh_days=refresh_days)
+    plan = DailyPlan(inputs, run)
+    backfill = partial(hs.backfill_history, workspace.store, inputs.inverter_history, run,
+                       refresh_days=refresh_days)
+    run_together(snapshot_writes(plan, workspace) + [backfill])
     return workspace.store.read()
 
 
