@@ -124,9 +124,17 @@ def recompute_days(inputs: DailyInputs, days: list[date], run: RunConfig) -> Dat
 
 
 def loss_history_recompute(inputs: DailyInputs, workspace: Workspace, days: list[date],
-                           run: RunConfig) -> DataFrame:
-    """Recompute and republish every listed day in one commit; returns the table."""
-    replace_days(workspace.loss, recompute_days(inputs, days, run), days)
+                           run: RunConfig, days_per_commit: int = 7) -> DataFrame:
+    """Recompute and republish the listed days; returns the table.
+
+    Days are recomputed and committed in chunks of ``days_per_commit``, so a
+    long range never builds one huge plan.  Each chunk replaces its days in
+    one commit, so a restart simply redoes the chunks.
+    """
+    days = sorted(days)
+    for start in range(0, len(days), days_per_commit):
+        chunk = days[start:start + days_per_commit]
+        replace_days(workspace.loss, recompute_days(inputs, chunk, run), chunk)
     return workspace.loss.read()
 
 

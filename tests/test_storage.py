@@ -163,3 +163,14 @@ def test_many_writes_read_as_one_scan_with_day_pruning(spark, tmp_path):
     assert plan.count("FileScan") == 1
     assert "PartitionFilters" in plan
     assert df.count() == 2
+
+
+def test_concurrent_appends_both_land(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    store = hs.history_store(spark, str(tmp_path / "store"))
+    frames = [spark.createDataFrame(history_rows([day(n)]), schemas.INVERTER_HISTORY) for n in range(1, 5)]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(store.append, frames))
+    assert sorted(store.days()) == sorted(day(n) for n in range(1, 5))
+    assert store.read().count() == 8
