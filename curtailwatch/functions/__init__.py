@@ -8,6 +8,7 @@ from curtailwatch.functions.columns import (
     capacity_scaled_generation,
     curtailed_flag,
     date_spine,
+    energy_loss,
     equivalent_hours,
     expected_generation,
     file_date,
@@ -24,6 +25,7 @@ __all__ = [
     "capacity_scaled_generation",
     "curtailed_flag",
     "date_spine",
+    "energy_loss",
     "equivalent_hours",
     "expected_generation",
     "file_date",

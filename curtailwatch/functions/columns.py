@@ -101,6 +101,11 @@ def capacity_scaled_generation(total_capacity: ColumnOrName, capacity: ColumnOrN
     return F.try_divide(_col(total_capacity), _col(capacity)) * _col(generation)
 
 
+def energy_loss(expected: ColumnOrName, actual: ColumnOrName) -> Column:
+    """Expected minus actual generation; negative when the station beat the estimate."""
+    return _col(expected) - _col(actual)
+
+
 def file_date(file_name: ColumnOrName, prefix: str = "inverter_d_", suffix: str = ".csv") -> Column:
     """Date carried in a daily file name such as ``inverter_d_20240130.csv``.
 

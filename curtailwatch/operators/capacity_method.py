@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curtailwatch.config import RunConfig
-from curtailwatch.functions import capacity_scaled_generation, equivalent_hours
+from curtailwatch.functions import capacity_scaled_generation, energy_loss, equivalent_hours
 
 
 def capacity_method_stations(tiers: DataFrame, reference_days: DataFrame, run: RunConfig) -> DataFrame:
@@ -61,4 +61,4 @@ def capacity_method_loss(today: DataFrame, capacity: DataFrame, run: RunConfig)
         totals = rows.groupBy("station_code").agg(
             actual, F.coalesce(F.sum(scaled), F.lit(0.0)).alias("expected"))
     return totals.select("station_code", F.lit(run.as_of).alias("report_date"), "actual", "expected",
-                         (F.col("expected") - F.col("actual")).alias("limit_power"))
+                         energy_loss("expected", "actual").alias("limit_power"))

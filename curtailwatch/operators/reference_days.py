@@ -9,9 +9,10 @@
 
 Every rule is a per-station aggregate or a per-station window.  A station's
 window holds only its candidate days (about one per logged day and sensor),
-so no window partition grows with the station's inverter count.  The
-per-station line is an ordinary aggregate (``regr_*``), so it is computed
-as partial and final aggregates and joined back; no Python runs.
+so no window partition grows with the station's inverter count.  The step
+functions below compute each rule on its own (the line as partial and final
+``regr_*`` aggregates, joined back); ``all_reference_days`` computes all
+three in one windowed pass for the daily job.  No Python runs.
 """
 
 from __future__ import annotations

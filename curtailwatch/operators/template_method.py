@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curtailwatch.config import RunConfig
-from curtailwatch.functions import equivalent_hours, expected_generation
+from curtailwatch.functions import energy_loss, equivalent_hours, expected_generation
 
 DEVICE_KEYS = ["station_code", "device_full_code"]
 
@@ -130,7 +130,7 @@ def template_method_loss(rows: DataFrame, run: RunConfig) -> DataFrame:
             .agg(F.sum(F.coalesce("daily_gen", F.lit(0.0))).alias("actual"),
                  F.sum(F.coalesce("expected", F.lit(0.0))).alias("expected"))
             .select("station_code", F.lit(run.as_of).alias("report_date"), "actual", "expected",
-                    (F.col("expected") - F.col("actual")).alias("limit_power")))
+                    energy_loss("expected", "actual").alias("limit_power")))
 
 
 def inverter_loss_detail(rows: DataFrame) -> DataFrame:
