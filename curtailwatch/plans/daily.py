@@ -47,11 +47,21 @@ class DailyPlan:
     so that a very long job can cut its lineage there.
     """
 
+    SHAREABLE = ("station_log_window", "inverter_devices", "inverter_today_snapshot", "daily_irradiation")
+
     def __init__(self, inputs: DailyInputs, run: RunConfig,
-                 materialize: Callable[[DataFrame], DataFrame] | None = None):
+                 materialize: Callable[[DataFrame], DataFrame] | None = None,
+                 precomputed: dict[str, DataFrame] | None = None):
         self.inputs = inputs
         self.run = run
         self._materialize = materialize or (lambda df: df)
+        # Results already materialised for this run (such as the snapshots the
+        # refresh step wrote) stand in for their steps, so they are not
+        # recomputed from the raw inputs.
+        for name, df in (precomputed or {}).items():
+            if name not in self.SHAREABLE:
+                raise ValueError(f"{name} cannot be supplied to the plan")
+            self.__dict__[name] = df
 
     # Broadcasting per-station tables --------------------------------------
     @cached_property

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curtailwatch import schemas
 from curtailwatch.config import RunConfig
+from curtailwatch.functions import curtailed_flag
 from curtailwatch.plans.daily import DailyPlan
 from curtailwatch.sources import history_store as hs
 from curtailwatch.sources.publish import loss_table, replace_day, replace_days
@@ -90,8 +91,18 @@ def refresh_inputs(inputs: DailyInputs, workspace: Workspace, run: RunConfig,
 
 
 def estimate_from_store(inputs: DailyInputs, workspace: Workspace, run: RunConfig) -> DailyPlan:
-    """The daily plan with history read from the store instead of the source."""
-    return DailyPlan(inputs.with_history(hs.store_history_for_run(workspace.store, run)), run)
+    """The daily plan with history read from the store and the scoped inputs
+    and irradiation read from the run's snapshots, instead of recomputing them."""
+    snapshots = workspace.snapshots
+    precomputed = {
+        "station_log_window": snapshots["station_log"].read().withColumn("curtailed",
+                                                                        curtailed_flag("limit_power")),
+        "inverter_devices": snapshots["devices"].read(),
+        "inverter_today_snapshot": snapshots["inverter_today"].read(),
+        "daily_irradiation": snapshots["irradiation"].read(),
+    }
+    history = hs.store_history_for_run(workspace.store, run)
+    return DailyPlan(inputs.with_history(history), run, precomputed=precomputed)
 
 
 def daily_curtailment_run(inputs: DailyInputs, workspace: Workspace, run: RunConfig) -> DataFrame:
