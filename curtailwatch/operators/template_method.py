@@ -149,6 +149,10 @@ def template_hours_all_days(clean_history: DataFrame, devices: DataFrame, run: R
     Watching the benchmark inverters across the fleet shows when a template
     itself is offline or curtailed, which would bias every estimate.
     """
-    master = devices.where(F.col("device_type_code").isin(*run.inverter_types))
-    rows = clean_history.join(_flags(master), DEVICE_KEYS, "left")
+    # Only template rows count, so the history is joined to the master's
+    # template rows alone (a few per station, small enough to broadcast);
+    # repeated master rows still multiply rows, as in a left join.
+    templates = devices.where(F.col("device_type_code").isin(*run.inverter_types)
+                              & (F.col("template_machine") == 1))
+    rows = clean_history.join(_flags(templates), DEVICE_KEYS, "inner")
     return template_hours_history(rows)

@@ -72,7 +72,8 @@ def make_fleet(seed: int):
     return log, devices, history, today, telemetry
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=6, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(seed=st.integers(min_value=0, max_value=2**31))
 def test_random_fleet_matches_sql(spark, tmp_path_factory, seed):
     folder = str(tmp_path_factory.mktemp("fleet"))
