@@ -9,6 +9,7 @@ applied later are pushed into the scan by Catalyst.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
@@ -49,23 +50,21 @@ class DailyInputs:
     inverter_today: DataFrame
     telemetry: DataFrame
 
+    NAMES = ("station_log", "devices", "inverter_history", "inverter_today", "telemetry")
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "DailyInputs":
-        return cls(
-            station_log=read_table(spark, folder, "station_log"),
-            devices=read_table(spark, folder, "devices"),
-            inverter_history=read_table(spark, folder, "inverter_history"),
-            inverter_today=read_table(spark, folder, "inverter_today"),
-            telemetry=read_table(spark, folder, "telemetry"),
-        )
+        """The five inputs in ``folder``; their listings and footers are read in parallel."""
+        with ThreadPoolExecutor(max_workers=len(cls.NAMES)) as pool:
+            frames = list(pool.map(lambda name: read_table(spark, folder, name), cls.NAMES))
+        return cls(*frames)
 
     def with_history(self, history: DataFrame) -> "DailyInputs":
         return DailyInputs(self.station_log, self.devices, history, self.inverter_today, self.telemetry)
 
     def map(self, fn) -> "DailyInputs":
         """Apply ``fn`` to every input (used to rescale or reorder in checks)."""
-        return DailyInputs(*(fn(name, getattr(self, name)) for name in
-                             ("station_log", "devices", "inverter_history", "inverter_today", "telemetry")))
+        return DailyInputs(*(fn(name, getattr(self, name)) for name in self.NAMES))
 
 
 _RUN_DAY_CACHE: dict[str, date] = {}
