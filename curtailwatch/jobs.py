@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curtailwatch.config import RunConfig
+from curtailwatch.functions import curtailed_flag
 from curtailwatch.operators import reports
 from curtailwatch.operators.scope import inverter_today_snapshot as today_snapshot_of
 from curtailwatch.plans import refresh
@@ -63,18 +64,27 @@ def curtailed_stations(spark: SparkSession, folder: str, run: RunConfig | None =
 
 
 def station_log_window(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
-    """Checked log rows of curtailed stations, with a curtailed flag."""
-    return daily_plan(spark, folder, run).station_log_window
+    """Checked log rows of curtailed stations, with a curtailed flag, written as the log snapshot."""
+    plan = daily_plan(spark, folder, run)
+    snapshot = _workspace(spark, folder, "station_log_window").snapshots["station_log"]
+    snapshot.replace_all(plan.station_log_window.drop("curtailed"))
+    return snapshot.read().withColumn("curtailed", curtailed_flag("limit_power"))
 
 
 def inverter_devices(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
-    """Inverter rows of the device master at curtailed stations."""
-    return daily_plan(spark, folder, run).inverter_devices
+    """Inverter rows of the device master at curtailed stations, written as the device snapshot."""
+    plan = daily_plan(spark, folder, run)
+    snapshot = _workspace(spark, folder, "inverter_devices").snapshots["devices"]
+    snapshot.replace_all(plan.inverter_devices)
+    return snapshot.read()
 
 
 def inverter_today_snapshot(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
-    """Today's inverter rows for every station."""
-    return daily_plan(spark, folder, run).inverter_today_snapshot
+    """Today's inverter rows for every station, written as today's snapshot."""
+    plan = daily_plan(spark, folder, run)
+    snapshot = _workspace(spark, folder, "inverter_today_snapshot").snapshots["inverter_today"]
+    snapshot.replace_all(plan.inverter_today_snapshot)
+    return snapshot.read()
 
 
 def clean_inverter_history(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
@@ -83,8 +93,11 @@ def clean_inverter_history(spark: SparkSession, folder: str, run: RunConfig | No
 
 
 def history_rejected_rows(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
-    """Window history rows that cleaning drops, with the reason."""
-    return daily_plan(spark, folder, run).history_rejected_rows
+    """Window history rows that cleaning drops, with the reason, written beside the cleaned rows."""
+    plan = daily_plan(spark, folder, run)
+    workspace = _workspace(spark, folder, "history_rejected_rows")
+    refresh.write_history_quarantine(plan, workspace)
+    return workspace.history_quarantine[1].read()
 
 
 def weather_series_catalog(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
@@ -98,8 +111,11 @@ def weather_readings(spark: SparkSession, folder: str, run: RunConfig | None = N
 
 
 def daily_irradiation(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
-    """Largest cumulative irradiation per station, sensor and day."""
-    return daily_plan(spark, folder, run).daily_irradiation
+    """Largest cumulative irradiation per station, sensor and day, written as the irradiation snapshot."""
+    plan = daily_plan(spark, folder, run)
+    snapshot = _workspace(spark, folder, "daily_irradiation").snapshots["irradiation"]
+    snapshot.replace_all(plan.daily_irradiation)
+    return snapshot.read()
 
 
 def curtailed_day_count(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:

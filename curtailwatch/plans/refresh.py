@@ -47,6 +47,14 @@ class Workspace:
     def snapshot(self, name: str, schema) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/snapshots/{name}", schema)
 
+    @property
+    def history_quarantine(self) -> tuple[VersionedTable, VersionedTable]:
+        """The cleaned window history and the rows cleaning dropped, side by side."""
+        return (VersionedTable(self.spark, f"{self.root}/history_clean", schemas.CLEAN_HISTORY,
+                               day_column="report_date"),
+                VersionedTable(self.spark, f"{self.root}/history_rejected", schemas.REJECTED_HISTORY,
+                               day_column="report_date"))
+
     @property
     def snapshots(self) -> dict[str, VersionedTable]:
         return {
@@ -57,6 +65,13 @@ class Workspace:
         }
 
 
+def write_history_quarantine(plan: DailyPlan, workspace: Workspace) -> None:
+    """Write the cleaned window history and, beside it, the rows cleaning dropped."""
+    clean, rejected = workspace.history_quarantine
+    run_together([partial(clean.replace_all, plan.clean_inverter_history),
+                  partial(rejected.replace_all, plan.history_rejected_rows)])
+
+
 def snapshot_writes(plan: DailyPlan, workspace: Workspace) -> list[Callable[[], int]]:
     """The four snapshot replacements of the run, each one commit."""
     snapshots = workspace.snapshots

@@ -60,6 +60,16 @@ TODAY_SNAPSHOT = T.StructType([
     T.StructField("daily_gen", T.DoubleType()),
 ])
 
+CLEAN_HISTORY = T.StructType([
+    T.StructField("station_code", T.LongType()),
+    T.StructField("device_full_code", T.StringType()),
+    T.StructField("report_date", T.DateType()),
+    T.StructField("device_capacity", T.DoubleType()),
+    T.StructField("inverter_actual_power", T.DoubleType()),
+])
+
+REJECTED_HISTORY = T.StructType(INVERTER_HISTORY.fields + [T.StructField("reason", T.StringType())])
+
 TELEMETRY = T.StructType([
     T.StructField("database", T.StringType()),
     T.StructField("measurement", T.StringType()),

@@ -174,3 +174,21 @@ def test_concurrent_appends_both_land(spark, tmp_path):
         list(pool.map(store.append, frames))
     assert sorted(store.days()) == sorted(day(n) for n in range(1, 5))
     assert store.read().count() == 8
+
+
+def test_quarantine_and_clean_history_cover_the_window_once(spark, tmp_path, data_root):
+    from curtailwatch.plans import refresh
+    from curtailwatch.plans.daily import DailyPlan
+    from curtailwatch.sources.tables import DailyInputs, read_table, scheduled_run
+
+    folder = os.path.join(data_root, "sf0.001")
+    run = scheduled_run(spark, folder)
+    workspace = refresh.Workspace(spark, str(tmp_path / "ws"))
+    refresh.write_history_quarantine(DailyPlan(DailyInputs.from_folder(spark, folder), run), workspace)
+    clean, rejected = workspace.history_quarantine
+    window = read_table(spark, folder, "inverter_history").where(
+        f"report_date BETWEEN DATE'{run.window_start}' AND DATE'{run.window_end}'")
+    stacked = (clean.read().withColumnRenamed("device_full_code", "device_code")
+               .unionByName(rejected.read().drop("reason")))
+    assert sorted(map(tuple, stacked.collect()), key=str) == sorted(map(tuple, window.collect()), key=str)
+    assert {r.reason for r in rejected.read().collect()} <= {"null", "zero", "negative"}
