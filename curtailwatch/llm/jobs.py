@@ -7,10 +7,15 @@ document, piece or conversation.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curtailwatch.llm.near_duplicates import near_duplicate_groups
+from curtailwatch.llm.packing import packed
+from curtailwatch.llm.token_files import token_index, with_checksums, write_token_files
+from curtailwatch.sources.workspace import fresh_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +26,27 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint (hex) and the group of near copies it belongs to."""
     groups = near_duplicate_groups(table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids as ORC and return where each document lies in them."""
+    path = fresh_folder(spark, "token_files")
+    write_token_files(table(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return token_index(spark, path).withColumnRenamed("n_ids", "n_tokens")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens; one row for each piece."""
+    return packed_pieces(table(spark, folder, "documents"))
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Where each piece of ``docs`` lies in sequences of 1024 tokens, with a checksum of its ids."""
+    pieces = packed(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    return (with_checksums(pieces).withColumnRenamed("n_ids", "length")
+            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
