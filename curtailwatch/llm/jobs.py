@@ -12,8 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curtailwatch.llm.licences import licence_scan
+from curtailwatch.llm.line_rules import line_verdicts
 from curtailwatch.llm.near_duplicates import near_duplicate_groups
 from curtailwatch.llm.packing import packed
+from curtailwatch.llm.shards import assign_shards
 from curtailwatch.llm.token_files import token_index, with_checksums, write_token_files
 from curtailwatch.sources.workspace import fresh_folder
 
@@ -50,3 +53,25 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     pieces = packed(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return (with_checksums(pieces).withColumnRenamed("n_ids", "length")
             .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's repetition measures, and whether the quality rules keep it."""
+    return (line_verdicts(table(spark, folder, "documents"), ["doc_id"])
+            .select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    "base_failed", "kept", F.coalesce("removed_words", F.lit(0)).alias("removed_words")))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shard, with shards of at most 64 MB of text."""
+    return (assign_shards(table(spark, folder, "documents"), 64 << 20, ["doc_id"])
+            .select("doc.doc_id", "bytes", "shard", "shard_bytes", "shard_rows"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names, and where."""
+    joined = lambda c: F.array_join(c, ",")
+    return licence_scan(table(spark, folder, "documents"), ["doc_id"]).select(
+        "doc.doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
+        joined("phrase_labels").alias("base_labels"), joined("labels").alias("labels"), "score")
