@@ -23,6 +23,14 @@ RUN = re.compile(r" (?:\s|$)")
 WORD_START = re.compile(r"(?= \S)")
 
 
+def pieces(text: str) -> list[str]:
+    """``text`` cut before each space that begins a word; joined, the pieces are the text."""
+    if RUN.search(text):
+        return WORD_START.split(text)
+    first, *rest = text.split(" ")
+    return [first, *[" " + p for p in rest]]
+
+
 class WordIds(dict):
     """Token ids of text pieces, as little-endian unsigned 32-bit bytes."""
 
@@ -44,12 +52,7 @@ class WordIds(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        if RUN.search(text):
-            pieces = WORD_START.split(text)
-        else:
-            first, *rest = text.split(" ")
-            pieces = [first, *[" " + p for p in rest]]
-        return b"".join(map(self.__getitem__, pieces))
+        return b"".join(map(self.__getitem__, pieces(text)))
 
 
 @lru_cache(maxsize=2)

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curtailwatch.llm.bpe import bpe_decoded, bpe_encoded
 from curtailwatch.llm.licences import licence_scan
 from curtailwatch.llm.line_rules import line_verdicts
 from curtailwatch.llm.near_duplicates import near_duplicate_groups
@@ -75,3 +76,12 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
         "doc.doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
         F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
         joined("phrase_labels").alias("base_labels"), joined("labels").alias("labels"), "score")
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents by the multilingual ranks and decode them again; digests of both."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    return bpe_decoded(bpe_encoded(table(spark, folder, "documents"), ranks), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"))
