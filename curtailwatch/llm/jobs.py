@@ -17,6 +17,7 @@ from curtailwatch.llm.licences import licence_scan
 from curtailwatch.llm.line_rules import line_verdicts
 from curtailwatch.llm.near_duplicates import near_duplicate_groups
 from curtailwatch.llm.packing import packed
+from curtailwatch.llm.quality import fit_ratings, quality_rating
 from curtailwatch.llm.shards import assign_shards
 from curtailwatch.llm.token_files import token_index, with_checksums, write_token_files
 from curtailwatch.sources.workspace import fresh_folder
@@ -85,3 +86,20 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def rated(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with struct ``rating``, by a model fitted on ``labels``.
+
+    A label's grade is 2 for good and harmless text, 1 for text that lacks one
+    of the two and 0 for text that lacks both.
+    """
+    grades = labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+    return docs.withColumn("rating", quality_rating(fit_ratings(docs, grades), F.col("text")))
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected grade and its chance of the highest one; kept from one half on."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return (rated(docs, table(spark, folder, "labels")).select("doc_id", "rating.*")
+            .withColumn("kept", F.col("top_probability") >= 0.5))
