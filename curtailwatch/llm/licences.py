@@ -18,6 +18,8 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curtailwatch.llm.columns import bound
+
 #: Letters, digits and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -96,9 +98,12 @@ def rare_word_index(docs: DataFrame, text_col: str, notices: list[Notice], rare:
 
 
 def _places(words: Column, phrase: list[str]) -> Column:
-    """Where the words of ``phrase`` stand consecutively."""
-    hit = lambda i: reduce(Column.__and__, [F.get(words, i + k) == w for k, w in enumerate(phrase)])
-    return F.filter(F.sequence(F.lit(0), F.size(words) - 1), hit)
+    """Where the words of ``phrase`` stand consecutively; none where there are no words."""
+    def found(own: Column) -> Column:
+        hit = lambda i: reduce(Column.__and__, [F.get(own, i + k) == w for k, w in enumerate(phrase)])
+        return F.filter(F.sequence(F.lit(0), F.size(own) - 1), hit)
+
+    return F.coalesce(bound(words, found), F.array().cast("array<int>"))
 
 
 def _alignments(words: Column, index: list[tuple[str, int, int]]) -> Column:
@@ -151,12 +156,11 @@ def licence_scan(docs: DataFrame, carry: list[str], text_col: str = "text", noti
     exact = F.when(F.arrays_overlap("words", _texts(wanted)), _all_words(F.translate("text", UPPER, LOWER)))
     chosen = words.select("doc", F.size("words").cast("long").alias("n_words"), exact.alias("words"))
     found = chosen.select(
-        "doc", "n_words", "words", _alignments(F.col("words"), index).alias("starts"),
-        *[F.coalesce(_places(F.col("words"), p.split()), F.array().cast("array<int>")).alias(f"phrase{k}")
-          for k, p in enumerate(phrases)])
+        "doc", "n_words", "words", bound(F.col("words"), lambda w: _alignments(w, index)).alias("starts"),
+        *[_places(F.col("words"), p.split()).alias(f"phrase{k}") for k, p in enumerate(phrases)])
     named = F.array_compact(F.array(*[F.when(F.size(f"phrase{k}") > 0, F.lit(label))
                                       for k, label in enumerate(phrases.values())]))
-    matches = F.coalesce(_matches(F.col("words"), F.array_distinct("starts"), notices, least),
+    matches = F.coalesce(bound(F.col("words"), lambda w: _matches(w, F.array_distinct("starts"), notices, least)),
                          F.array().cast("array<struct<label:string,score:double>>"))
     result = found.select("doc", "n_words", matches.alias("matches"), named.alias("named"),
                           F.array_sort(F.concat(*[f"phrase{k}" for k in range(len(phrases))])).alias("places"))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curtailwatch.llm.columns import bound
 from curtailwatch.llm.storage import saved
 
 #: A word is a run of characters other than ASCII white space.
@@ -54,8 +55,7 @@ def _repeated_words(hashes: Column) -> Column:
     """How many words lie in windows whose hash occurs at least twice.
 
     ``hashes`` has the hash of the window that starts at each word.  Sorting
-    them with their places brings equal ones together; ``array(x)`` binds each
-    intermediate result, so that it is computed once.
+    them with their places brings equal ones together.
     """
     def covered(places: Column) -> Column:
         reach = F.transform(places, lambda p, k: F.least(F.lit(WINDOW), F.coalesce(F.get(places, k + 1) - p, F.lit(WINDOW))))
@@ -67,10 +67,15 @@ def _repeated_words(hashes: Column) -> Column:
             same(x, F.get(found, k + 1)) | (F.when(k > 0, same(x, F.get(found, k - 1))).otherwise(False)), x["place"]))
 
     ordered = F.array_sort(F.transform(hashes, lambda h, k: F.struct(h.alias("hash"), k.alias("place"))))
-    places = F.get(F.transform(F.array(ordered), repeated), 0)
-    places = F.array_sort(F.filter(places, lambda p: p.isNotNull()))
-    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(
-        F.get(F.transform(F.array(places), covered), 0))
+    places = F.array_sort(F.filter(bound(ordered, repeated), lambda p: p.isNotNull()))
+    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(bound(places, covered))
+
+
+def _window_hashes(words: Column) -> Column:
+    """The hash of each window of words, none if there are fewer words."""
+    starts = F.sequence(F.lit(0), F.size(words) - WINDOW)
+    hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)]))
+    return F.when(F.size(words) >= WINDOW, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
 def text_measures(docs: DataFrame, text_col: str, rules: LineRules = LineRules()) -> DataFrame:
@@ -85,17 +90,14 @@ def text_measures(docs: DataFrame, text_col: str, rules: LineRules = LineRules()
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = docs.select(*others, text.alias("text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"),
                         _lines(text).alias("lines"))
-    words = F.col("words")
-    window = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])
-    starts = F.sequence(F.lit(0), F.size("words") - WINDOW)
     measured = lines.select(
         *others, F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.when(F.size("words") >= WINDOW, F.transform(starts, window)).otherwise(F.array().cast("array<bigint>")).alias("hashes"))
+        bound(F.col("words"), _window_hashes).alias("hashes"))
     failed = (F.col("n_words") < rules.least_words) | (100 * F.col("n_repeat_words") > rules.most_repeated * F.col("n_words"))
-    return (measured.withColumn("n_repeat_words", _repeated_words(F.col("hashes")).cast("long")).drop("hashes")
+    return (measured.withColumn("n_repeat_words", bound(F.col("hashes"), _repeated_words).cast("long")).drop("hashes")
             .withColumn("base_failed", failed))
 
 
@@ -137,7 +139,8 @@ def line_verdicts(docs: DataFrame, carry: list[str], text_col: str = "text", hos
     rows = docs.select(F.struct(*carry).alias("doc"), host.alias("host"), F.xxhash64(text_col).alias("copy"),
                        F.col(text_col).alias("measured"))
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
-    kept = ~F.col("base_failed") & (left >= rules.least_left * F.col("n_words"))
+    # One condition on both sides of the join: the text is not measured again to filter by it.
+    kept = F.when(F.col("base_failed"), False).otherwise(left >= rules.least_left * F.col("n_words"))
     return (text_measures(rows, "measured", rules).join(found, ["host", "copy"], "left")
             .withColumn("kept", kept).drop("host", "copy"))
 
