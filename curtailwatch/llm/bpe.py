@@ -18,12 +18,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from curtailwatch.llm.encoding import KEPT, LONGEST, pieces
+from curtailwatch.llm.encoding import LONGEST, pieces
 
 #: How GPT-2-style vocabularies split a text into words.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Texts encoded or decoded at once, bytes of words merged at once, and rounds of a recursive query.
 TEXTS, WORD_BYTES, ROUNDS = 1000, 1 << 19, 32
+#: Text pieces whose ids are kept per process; all are dropped when there are more.
+KEPT = 1 << 19
 #: A word of more bytes needs as many rounds; it is merged with a heap instead.
 LONG_WORD = 2000
 

@@ -15,9 +15,11 @@ from functools import lru_cache
 import numpy as np
 
 #: Pieces kept per process; the store is emptied when it is full.
-KEPT = 1 << 19
+KEPT = 1_250_000
 #: Longer pieces are encoded each time.
 LONGEST = 64
+#: Texts encoded at once.
+TEXTS = 500
 #: A space with white space after it, or none: such a space does not begin a word.
 RUN = re.compile(r" (?:\s|$)")
 WORD_START = re.compile(r"(?= \S)")
@@ -31,28 +33,33 @@ def pieces(text: str) -> list[str]:
     return [first, *[" " + p for p in rest]]
 
 
-class WordIds(dict):
-    """Token ids of text pieces, as little-endian unsigned 32-bit bytes."""
+class WordIds:
+    """Encodes texts, and keeps the ids of their pieces for later ones."""
 
     def __init__(self, path: str) -> None:
-        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.known: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(piece) <= LONGEST:
-            if len(self) >= KEPT:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        return b"".join(map(self.__getitem__, pieces(text)))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each whole text, as little-endian unsigned 32-bit integers."""
+        get = self.known.get
+        cut = [pieces(t) for t in texts]
+        found = [list(map(get, text)) for text in cut]
+        gaps = [[k for k, ids in enumerate(own) if ids is None] for own in found]
+        new = list({text[k] for text, own in zip(cut, gaps) for k in own})
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        fresh = {p: np.array(e.ids, dtype="<u4").tobytes() for p, e in zip(new, encoded)}
+        for text, ids, own in zip(cut, found, gaps):
+            for k in own:
+                ids[k] = fresh[text[k]]
+        if len(self.known) + len(fresh) > KEPT:
+            self.known.clear()
+        self.known.update((p, ids) for p, ids in fresh.items() if len(p) <= LONGEST)
+        return [b"".join(ids) for ids in found]
 
 
 @lru_cache(maxsize=2)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from curtailwatch.llm.encoding import word_ids
+from curtailwatch.llm.encoding import TEXTS, word_ids
 
 #: Remainders that wait in memory; half of them are packed when it is full.
 POOL = 16384
@@ -141,8 +141,10 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1024, mos
             nonlocal id_type
             for batch in batches:
                 id_type = batch.column(0).type
-                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    yield from packer.add(doc, np.frombuffer(encode(text.as_py() or "") + end, dtype="<u4"))
+                for at in range(0, len(batch), TEXTS):
+                    docs, texts = (c.to_pylist() for c in batch.slice(at, TEXTS).columns)
+                    for doc, ids in zip(docs, encode([t or "" for t in texts])):
+                        yield from packer.add(doc, np.frombuffer(ids + end, dtype="<u4"))
             yield from packer.close()
 
         for pieces in windows():

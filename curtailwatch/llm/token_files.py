@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curtailwatch.llm.encoding import word_ids
+from curtailwatch.llm.encoding import TEXTS, word_ids
+from curtailwatch.llm.storage import saved
 
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
@@ -38,9 +39,9 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int | None = None,
         encode = word_ids(tokenizer).encode
         end = b"" if end_id is None else np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 1000):  # ids take more room than text
-                part = batch.slice(at, 1000)
-                ids = [encode(t or "") + end for t in part.column(1).to_pylist()]
+            for at in range(0, len(batch), TEXTS):
+                part = batch.slice(at, TEXTS)
+                ids = [x + end for x in encode([t or "" for t in part.column(1).to_pylist()])]
                 offsets = np.zeros(len(ids) + 1, dtype=np.int32)
                 np.cumsum([len(x) // 4 for x in ids], out=offsets[1:])
                 values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
@@ -104,7 +105,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """
     tokens = read_token_files(spark, path).select("doc_id", F.input_file_name().alias("file"),
                                                   F.monotonically_increasing_id().alias("row"), "ids")
-    rows = with_checksums(tokens)
+    rows = saved(with_checksums(tokens), "token_index")
     in_file = Window.partitionBy("file").orderBy(F.col("doc_id").asc_nulls_first(), "row")
     number = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
     files = (rows.groupBy("file").agg(F.sum("n_ids").alias("n"))
