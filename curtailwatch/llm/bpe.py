@@ -24,8 +24,8 @@ from curtailwatch.llm.encoding import LONGEST, pieces
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Texts encoded or decoded at once, bytes of words merged at once, and rounds of a recursive query.
 TEXTS, WORD_BYTES, ROUNDS = 1000, 1 << 19, 32
-#: Text pieces whose ids are kept per process; all are dropped when there are more.
-KEPT = 1 << 19
+#: Text pieces, and words, whose ids are kept per process; all are dropped when there are more.
+KEPT = 400_000
 #: A word of more bytes needs as many rounds; it is merged with a heap instead.
 LONG_WORD = 2000
 
@@ -62,6 +62,7 @@ class RankedBpe:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.words = regex.compile(pattern)
         self.known: dict[str, bytes] = {}
+        self.known_words: dict[str, bytes] = {}
         rank = self.ranks.get
         merges = [(a, b, merged) for token, merged in self.ranks.items() for k in range(1, len(token))
                   if (a := rank(token[:k])) is not None and (b := rank(token[k:])) is not None]
@@ -116,8 +117,11 @@ class RankedBpe:
         return np.array([i for i in ids if i is not None], dtype="<i4")
 
     def _word_ids(self, words: set[str]) -> dict[str, bytes]:
-        found, waiting, size = {}, [], 0
-        coded = [(w, w.encode("utf-8", "replace")) for w in words]
+        if len(self.known_words) > KEPT:
+            self.known_words.clear()
+        found = {w: self.known_words[w] for w in words if w in self.known_words}
+        waiting, size = [], 0
+        coded = [(w, w.encode("utf-8", "replace")) for w in words - found.keys()]
 
         def merge() -> None:
             for (w, _), ids in zip(waiting, self._merge([b for _, b in waiting])):
@@ -137,6 +141,7 @@ class RankedBpe:
                     size = 0
         if waiting:
             merge()
+        self.known_words.update((w, found[w]) for w, _ in coded if len(w) <= LONGEST)
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
