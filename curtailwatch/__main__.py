@@ -19,7 +19,7 @@ from curtailwatch.config import RunConfig
 from curtailwatch.plans import refresh
 from curtailwatch.plans.daily import DailyPlan
 from curtailwatch.session import get_session
-from curtailwatch.sources.tables import DailyInputs, latest_feed_day
+from curtailwatch.sources.tables import DailyInputs, latest_day
 
 OPTIONS = ("pool_templates", "sensor_agg", "skip_unpredicted", "capacity_fallback")
 
@@ -37,7 +37,7 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
 
     spark = get_session()
-    day = args.day or latest_feed_day(spark, args.tables)
+    day = args.day or latest_day(spark, args.tables)
     run = RunConfig.scheduled(day, run_hour_local=args.run_hour,
                               **{o: getattr(args, o) for o in OPTIONS})
     inputs = DailyInputs.from_folder(spark, args.tables)

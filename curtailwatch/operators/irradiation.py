@@ -18,10 +18,20 @@ from curtailwatch.config import RunConfig
 from curtailwatch.functions import local_date, local_time, parse_utc, station_from_measurement, wall_clock
 
 
+def _in_text(moment) -> str:
+    """``moment`` as readings write it; their fixed width makes text order time order."""
+    return moment.strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
 def weather_series(telemetry: DataFrame, run: RunConfig) -> DataFrame:
     """Readings of ten-minute weather series outside the server's own database,
-    within the telemetry window ``now - 24h < t <= now``, with ``time_utc``."""
+    within the telemetry window ``now - 24h < t <= now``, with ``time_utc``.
+
+    The window also bounds the text of the time, which the scan can use to
+    skip files and row groups.
+    """
     return (telemetry
+            .where(F.col("time").between(_in_text(run.telemetry_from), _in_text(run.now)))
             .where((F.col("database") != run.internal_database)
                    & F.col("measurement").endswith(run.weather_suffix))
             .withColumn("time_utc", parse_utc("time"))
@@ -41,7 +51,8 @@ def weather_readings(telemetry: DataFrame, run: RunConfig, catalog: DataFrame |
     """Readings of catalogued series since local midnight of D, with local times."""
     catalog = catalog if catalog is not None else weather_series_catalog(telemetry, run)
     return (weather_series(telemetry, run)
-            .where(F.col("time_utc") >= wall_clock(run.local_midnight_utc))
+            .where((F.col("time") >= _in_text(run.local_midnight_utc))
+                   & (F.col("time_utc") >= wall_clock(run.local_midnight_utc)))
             .join(catalog, ["database", "measurement"], "inner")
             .select("database", "measurement", "station_code", "deviceCode", "time_utc",
                     local_time("time_utc", run.utc_offset_hours).alias("local_time"),

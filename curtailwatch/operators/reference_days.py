@@ -49,22 +49,29 @@ def _fit_moments(window=None):
         "_slope": F.regr_slope(y, x),
         "_intercept": F.regr_intercept(y, x),
         "_r2": F.regr_r2(y, x),
-        "_var_x": F.var_pop(x),
-        "_var_y": F.var_pop(y),
+        "_low_x": F.min(x),
+        "_high_x": F.max(x),
+        "_low_y": F.min(y),
+        "_high_y": F.max(y),
         "_mean_y": F.avg(y),
     }
     return [(agg.over(window) if window is not None else agg).alias(name) for name, agg in aggregates.items()]
 
 
 def _fit_columns():
-    """Line and R² from the moments, with the degenerate cases made explicit."""
-    flat_x = F.col("_var_x") == 0
+    """Line and R² from the moments, with the degenerate cases made explicit.
+
+    Flat data is told by its extremes: a variance put together from several
+    partitions is rarely exactly zero.
+    """
+    flat_x = F.col("_low_x") == F.col("_high_x")
+    flat_y = F.col("_low_y") == F.col("_high_y")
     return [
         F.col("n"),
-        F.when(flat_x, F.lit(0.0)).otherwise(F.col("_slope")).alias("slope"),
-        F.when(flat_x, F.col("_mean_y")).otherwise(F.col("_intercept")).alias("intercept"),
+        F.when(flat_x | flat_y, F.lit(0.0)).otherwise(F.col("_slope")).alias("slope"),
+        F.when(flat_y, F.col("_low_y")).when(flat_x, F.col("_mean_y")).otherwise(F.col("_intercept")).alias("intercept"),
         F.when(F.col("n") == 1, F.lit(None).cast("double"))
-         .when(F.col("_var_y") == 0, F.lit(1.0))
+         .when(flat_y, F.lit(1.0))
          .when(flat_x, F.lit(0.0))
          .otherwise(F.col("_r2")).alias("r_square"),
     ]

@@ -143,16 +143,19 @@ def inverter_loss_detail(rows: DataFrame) -> DataFrame:
             .withColumn("loss", F.coalesce("expected", F.lit(0.0)) - F.col("actual")))
 
 
-def template_hours_all_days(clean_history: DataFrame, devices: DataFrame, run: RunConfig) -> DataFrame:
+def template_rows(devices: DataFrame, run: RunConfig) -> DataFrame:
+    """Master rows of all template inverters, a few per station."""
+    return _flags(devices.where(F.col("device_type_code").isin(*run.inverter_types)
+                                & (F.col("template_machine") == 1)))
+
+
+def template_hours_all_days(clean_history: DataFrame, templates: DataFrame) -> DataFrame:
     """Template hours for every station and window day, not only reference days.
 
     Watching the benchmark inverters across the fleet shows when a template
     itself is offline or curtailed, which would bias every estimate.
     """
-    # Only template rows count, so the history is joined to the master's
-    # template rows alone (a few per station, small enough to broadcast);
-    # repeated master rows still multiply rows, as in a left join.
-    templates = devices.where(F.col("device_type_code").isin(*run.inverter_types)
-                              & (F.col("template_machine") == 1))
-    rows = clean_history.join(_flags(templates), DEVICE_KEYS, "inner")
+    # Only template rows count, so the history is joined to ``template_rows``
+    # alone; repeated master rows still multiply rows, as in a left join.
+    rows = clean_history.join(templates, DEVICE_KEYS, "inner")
     return template_hours_history(rows)

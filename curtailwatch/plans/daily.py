@@ -69,9 +69,9 @@ class DailyPlan:
         """Number of curtailed stations: an upper bound on every per-station table."""
         return self.curtailed_stations.count()
 
-    def per_station(self, df: DataFrame) -> DataFrame:
-        """``df`` (at most one row per curtailed station) marked for broadcast when that is small."""
-        if self.station_bound <= self.run.broadcast_station_limit:
+    def per_station(self, df: DataFrame, rows: int = 1) -> DataFrame:
+        """``df`` (at most ``rows`` rows per curtailed station) marked for broadcast when that is small."""
+        if self.station_bound * rows <= self.run.broadcast_station_limit:
             return F.broadcast(df)
         return df
 
@@ -196,7 +196,8 @@ class DailyPlan:
 
     @cached_property
     def reference_history_rows(self) -> DataFrame:
-        return template_method.reference_history_rows(self.clean_inverter_history, self.reference_days,
+        return template_method.reference_history_rows(self.clean_inverter_history,
+                                                      self.per_station(self.reference_days, self.run.nearest_k),
                                                       self.inverter_devices)
 
     @cached_property
@@ -236,8 +237,10 @@ class DailyPlan:
 
     @cached_property
     def template_hours_all_days(self) -> DataFrame:
-        return template_method.template_hours_all_days(self.clean_inverter_history, self.inputs.devices,
-                                                       self.run)
+        templates = template_method.template_rows(self.inputs.devices, self.run)
+        if templates.count() <= self.run.broadcast_station_limit:
+            templates = F.broadcast(templates)
+        return template_method.template_hours_all_days(self.clean_inverter_history, templates)
 
     # Capacity method ---------------------------------------------------
     @cached_property

@@ -7,6 +7,8 @@ configuration knows (HDFS, object stores, local files).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 
@@ -47,6 +49,28 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _move_new(spark: SparkSession, staging, final) -> bool:
+    """Give ``staging`` the name ``final`` in one step that fails if ``final`` exists.
+
+    HDFS refuses to rename onto a file; on local disks a hard link does.
+    Stores without such an operation could lose a writer's commit.
+    """
+    file_system = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    scheme = file_system.getUri().getScheme()
+    if scheme == "file":
+        source = staging.toUri().getPath()
+        try:
+            os.link(source, final.toUri().getPath())
+        except FileExistsError:
+            return False
+        finally:
+            file_system.delete(staging, False)
+        return True
+    if scheme in ("hdfs", "viewfs", "webhdfs"):
+        return bool(file_system.rename(staging, final))
+    raise RuntimeError(f"{final}: {scheme} cannot publish a file only if it is new; keep tables on HDFS or a local disk")
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     """Write ``text`` to ``path`` only if ``path`` does not exist yet.
 
@@ -65,7 +89,17 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return bool(fs.rename(staging, final))
+    return _move_new(spark, staging, final)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    jvm = spark.sparkContext._jvm
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> bool:

@@ -10,11 +10,16 @@ and surrounding spaces kept.
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curtailwatch.functions import file_date
+from curtailwatch.sources import fs
 from curtailwatch.sources.versioned import VersionedTable
 
 INDEX_COLUMN = ""
@@ -83,15 +88,23 @@ def read_dated_files(spark: SparkSession, folder: str, schema: T.StructType,
     """Read a folder of headed daily CSV files as one table.
 
     Each file is named ``<prefix>YYYYMMDD.csv`` and lacks the day column;
-    the day comes from the file name.  Other files are ignored.
+    the day comes from the file name.  Other files are ignored.  Columns are
+    matched by name: files with the same header are scanned together, whatever
+    the order of their columns, and further columns are left out.
     """
-    raw = (spark.read.options(**CSV_READ_OPTIONS)
-           .option("pathGlobFilter", f"{prefix}*.csv")
-           .csv(folder)
-           .withColumn(day_column, file_date(F.col("_metadata.file_name"), prefix=prefix)))
-    raw = raw.where(F.col(day_column).isNotNull())
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"{folder}: header lacks {', '.join(missing)}")
-    return raw.select([F.col(day_column) if f.name == day_column
-                       else F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    spelled = re.compile(re.escape(prefix) + r"\d{8}\.csv")
+    names = [n for n in fs.list_names(spark, folder, directories=False) if spelled.fullmatch(n)]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        headers = list(pool.map(lambda n: fs.first_line(spark, f"{folder}/{n}"), names))
+    scans = []
+    for header in sorted(set(headers)):
+        own = [f"{folder}/{n}" for n, h in zip(names, headers) if h == header]
+        raw = (spark.read.options(**CSV_READ_OPTIONS).csv(own)
+               .withColumn(day_column, file_date(F.col("_metadata.file_name"), prefix=prefix)))
+        missing = [f.name for f in schema.fields if f.name not in raw.columns]
+        if missing:
+            raise ValueError(f"{own[0]}: header lacks {', '.join(missing)}")
+        scans.append(raw.where(F.col(day_column).isNotNull()).select(
+            [F.col(day_column) if f.name == day_column
+             else F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]))
+    return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], schema)

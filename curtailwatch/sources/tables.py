@@ -9,7 +9,6 @@ applied later are pushed into the scan by Catalyst.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from curtailwatch import schemas
 from curtailwatch.config import RunConfig
+from curtailwatch.sources import fs
 
 TABLE_SCHEMAS = {
     "station_log": schemas.STATION_LOG,
@@ -53,11 +53,9 @@ class DailyInputs:
     NAMES = ("station_log", "devices", "inverter_history", "inverter_today", "telemetry")
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "DailyInputs":
-        """The five inputs in ``folder``; their listings and footers are read in parallel."""
-        with ThreadPoolExecutor(max_workers=len(cls.NAMES)) as pool:
-            frames = list(pool.map(lambda name: read_table(spark, folder, name), cls.NAMES))
-        return cls(*frames)
+    def from_folder(cls, spark: SparkSession, folder: str) -> "FolderInputs":
+        """The five inputs in ``folder``, each opened when a step first needs it."""
+        return FolderInputs(spark, folder)
 
     def with_history(self, history: DataFrame) -> "DailyInputs":
         return DailyInputs(self.station_log, self.devices, history, self.inverter_today, self.telemetry)
@@ -67,23 +65,42 @@ class DailyInputs:
         return DailyInputs(*(fn(name, getattr(self, name)) for name in self.NAMES))
 
 
-_RUN_DAY_CACHE: dict[str, date] = {}
+class FolderInputs:
+    """Inputs read from a folder; a table that no step uses need not exist."""
 
+    def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
+        self.spark, self.folder = spark, folder
+        self.__dict__.update(given)
 
-def latest_feed_day(spark: SparkSession, folder: str) -> date:
-    """Newest day of the today feed in ``folder``: the day a scheduled run covers.
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in DailyInputs.NAMES:
+            raise AttributeError(name)
+        frame = read_table(self.spark, self.folder, name)
+        self.__dict__[name] = frame
+        return frame
 
-    One small aggregate over a single date column; remembered per folder.
+    def with_history(self, history: DataFrame) -> "FolderInputs":
+        opened = {n: self.__dict__[n] for n in DailyInputs.NAMES if n in self.__dict__}
+        return FolderInputs(self.spark, self.folder, **{**opened, "inverter_history": history})
+
+    def map(self, fn) -> DailyInputs:
+        return DailyInputs(*(fn(name, getattr(self, name)) for name in DailyInputs.NAMES))
+
+
+def latest_day(spark: SparkSession, folder: str) -> date:
+    """The day a scheduled run covers: the newest of the today feed, read anew each time.
+
+    A folder without that feed takes the newest day of the station log.
     """
-    key = table_path(folder, "inverter_today")
-    if key not in _RUN_DAY_CACHE:
-        row = read_table(spark, folder, "inverter_today").agg(F.max("data_date").alias("d")).first()
-        if row is None or row["d"] is None:
-            raise ValueError(f"{key} holds no day to run")
-        _RUN_DAY_CACHE[key] = row["d"]
-    return _RUN_DAY_CACHE[key]
+    name, column = "inverter_today", "data_date"
+    if not fs.exists(spark, table_path(folder, name)):
+        name, column = "station_log", "report_date"
+    day = spark.read.parquet(table_path(folder, name)).agg(F.max(column)).first()[0]
+    if day is None:
+        raise ValueError(f"{table_path(folder, name)} holds no day to run")
+    return day
 
 
 def scheduled_run(spark: SparkSession, folder: str, **options) -> RunConfig:
     """The scheduled run for the newest day found in ``folder``."""
-    return RunConfig.scheduled(latest_feed_day(spark, folder), **options)
+    return RunConfig.scheduled(latest_day(spark, folder), **options)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from curtailwatch import jobs
+from rowcompare import diff_rows
 
 
 @pytest.fixture(scope="module")
@@ -55,5 +56,5 @@ def test_per_station_tables_are_broadcast_behind_a_size_check(spark, sf001):
     large = DailyPlan(inputs, run.with_options(broadcast_station_limit=0)).curtailment_loss
     large_plan = large._jdf.queryExecution().sparkPlan().toString()
     assert small.count("BroadcastHashJoin") > large_plan.count("BroadcastHashJoin")
-    assert sorted(map(tuple, large.collect())) == sorted(
-        map(tuple, DailyPlan(inputs, run).curtailment_loss.collect()))
+    # The joins' order changes the order in which energy is added up, so last digits may differ.
+    assert not diff_rows(*([tuple(r) for r in df.collect()] for df in (large, DailyPlan(inputs, run).curtailment_loss)))
