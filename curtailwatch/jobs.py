@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curtailwatch.config import RunConfig
 from curtailwatch.functions import curtailed_flag
-from curtailwatch.operators import reports
+from curtailwatch.operators import reports, trends
 from curtailwatch.operators.scope import inverter_today_snapshot as today_snapshot_of
 from curtailwatch.plans import refresh
 from curtailwatch.plans.daily import DailyPlan
@@ -409,3 +409,20 @@ def loss_rerun_changes(spark: SparkSession, folder: str, run: RunConfig | None =
     """What replacing the run day would change in the published table, per station."""
     plan = daily_plan(spark, folder, run)
     return reports.loss_rerun_changes(read_table(spark, folder, "limit_loss"), plan.curtailment_loss, plan.run)
+
+
+def station_loss_trend(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """Each station's published loss of the last 30 days beside its reference-day rule."""
+    return trends.station_loss_trend(read_table(spark, folder, "limit_loss"), read_table(spark, folder, "station_log"),
+                                     run or scheduled_run(spark, folder))
+
+
+def logged_loss_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged curtailed energy against the published estimates, by station and day."""
+    return trends.logged_loss_comparison(read_table(spark, folder, "limit_loss"), read_table(spark, folder, "station_log"))
+
+
+def inverter_health(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """How each ordinary inverter's output changed relative to its station's templates."""
+    names = ("inverter_history", "devices", "station_log")
+    return trends.inverter_health(*(read_table(spark, folder, n) for n in names), run or scheduled_run(spark, folder))
