@@ -47,8 +47,14 @@ def backfill_history(store: VersionedTable, source: DataFrame, run: RunConfig,
     Stored days are kept as they are, even when stale or partly written;
     with ``refresh_days`` every window day is fetched again and replaced.
     A day the source does not have stays missing and is retried next run.
+    Days that a stream has brought so far are fetched as well if the source has
+    them, since the stream may not have completed them.
     """
     days = run.window_days() if refresh_days else missing_days(store, run)
+    streamed = [d for d in store.streamed_days() if d in set(run.window_days()) - set(days)]
+    if streamed:
+        found = source.where(F.col("report_date").isin(streamed)).select("report_date").distinct()
+        days = sorted({*days, *(r.report_date for r in found.collect())})
     fetched = source.where(F.col("report_date").isin(days)) if days else source.limit(0)
     return store.replace_days(fetched, days, keep_from=run.window_start)
 

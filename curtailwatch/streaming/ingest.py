@@ -10,16 +10,14 @@ and skipped: nothing is lost, nothing is counted twice.
   maxima into only the days it touches; late and early readings count.
   State lives in the table, not in the stream, so it does not grow in
   memory with the number of days.
-* ``history_ingest`` adds streamed daily inverter rows to the history
-  store, only for window days the store did not hold when the stream began.
+* ``history_ingest`` sets streamed daily inverter rows aside and brings each
+  window day that no other writer holds into the history store whole.
 * ``loss_updates`` accumulates today's inverter rows and telemetry as they
   arrive and republishes day D's loss after every batch, in one commit.
 """
 
 from __future__ import annotations
 
-import json
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,37 +114,37 @@ def irradiation_table(spark: SparkSession, root: str) -> VersionedTable:
 
 # History ingest ---------------------------------------------------------------
 
-def held_days(spark: SparkSession, store: VersionedTable, checkpoint: str) -> list[date]:
-    """Days the store held when the stream first started, remembered across restarts."""
-    marker = f"{checkpoint.rstrip('/')}/_held_days.json"
-    if not fs.exists(spark, marker):
-        fs.mkdirs(spark, checkpoint)
-        fs.publish_text(spark, marker, json.dumps([d.isoformat() for d in store.days()]))
-    return [date.fromisoformat(d) for d in json.loads(fs.read_text(spark, marker))]
-
-
-def ingest_history_batch(store: VersionedTable, batch: DataFrame, batch_id: int, run: RunConfig,
-                         held: list[date], stream: str = "history_ingest") -> None:
-    """Append one batch's window rows for days the store did not hold; expire old days."""
-    if batch_id <= store.last_stream_batch(stream):
+def ingest_history_batch(arrived: VersionedTable, batch: DataFrame, batch_id: int, run: RunConfig,
+                         stream: str = "history_ingest") -> None:
+    """Set one batch's window rows aside by day; a replayed batch is skipped."""
+    if batch_id <= arrived.last_stream_batch(stream):
         return
     rows = batch.where(F.col("report_date").between(F.lit(run.window_start), F.lit(run.window_end)))
-    if held:
-        rows = rows.where(~F.col("report_date").isin(held))
-    store.append(rows, keep_from=run.window_start, stream_batch=(stream, batch_id))
+    arrived.append(rows, keep_from=run.window_start, stream_batch=(stream, batch_id))
 
 
 def stream_history_ingest(spark: SparkSession, history_path: str, store: VersionedTable,
                           checkpoint: str, run: RunConfig, files_per_batch: int | None = None) -> None:
-    """Stream daily inverter rows into the store until caught up."""
-    held = held_days(spark, store, checkpoint)
+    """Stream daily inverter rows into the store until caught up.
+
+    Rows are set aside as they arrive.  Once all have, each day that no other
+    writer holds goes into the store whole, in one commit; if more of its rows
+    come later, it is replaced whole again.
+    """
+    folder = checkpoint.rstrip("/")
+    arrived = VersionedTable(spark, f"{folder}/arrived", store.schema, day_column=store.day_column)
     rows = read_stream(spark, history_path, schemas.INVERTER_HISTORY, files_per_batch)
     query = (rows.writeStream
-             .foreachBatch(lambda df, batch_id: ingest_history_batch(store, df, batch_id, run, held))
-             .option("checkpointLocation", f"{checkpoint.rstrip('/')}/stream")
+             .foreachBatch(lambda df, batch_id: ingest_history_batch(arrived, df, batch_id, run))
+             .option("checkpointLocation", f"{folder}/stream")
              .trigger(availableNow=True)
              .start())
     _run_to_end(query)
+    days = [d for d in arrived.days() if run.window_start <= d <= run.window_end]
+    if days:
+        store.complete_streamed_days(arrived.read(), days, keep_from=run.window_start)
+    else:
+        store.retain_from(run.window_start)
 
 
 # Loss updates -----------------------------------------------------------------

@@ -76,3 +76,28 @@ def test_history_ingest_adds_only_days_the_store_lacked(spark, tmp_path):
     # Restarting finds nothing new and leaves the store as it is.
     ingest.stream_history_ingest(spark, str(source), store, checkpoint, RUN, files_per_batch=1)
     assert sorted(map(tuple, store.read().collect())) == sorted(map(tuple, result))
+
+
+def test_a_day_in_two_arrivals_and_a_backfill_between_them(spark, tmp_path):
+    store = hs.history_store(spark, str(tmp_path / "store"))
+    source, checkpoint = str(tmp_path / "history"), str(tmp_path / "ckpt")
+    first, second = D - timedelta(days=2), D - timedelta(days=1)
+
+    def arrive(rows):
+        spark.createDataFrame(rows, schemas.INVERTER_HISTORY).coalesce(1).write.mode("append").parquet(source)
+
+    def held():
+        return sorted((r.report_date, r.device_code) for r in store.read().collect())
+
+    arrive([(1, "a", first, 9.0, 1.0), (1, "a", second, 9.0, 1.0)])
+    ingest.stream_history_ingest(spark, source, store, checkpoint, RUN)
+    arrive([(1, "b", first, 9.0, 1.0)])
+    ingest.stream_history_ingest(spark, source, store, checkpoint, RUN)
+    assert held() == [(first, "a"), (first, "b"), (second, "a")]
+    # The backfill completes a streamed day while the stream is stopped; the stream then leaves it alone.
+    arrive([(1, "b", second, 9.0, 1.0)])
+    hs.backfill_history(store, spark.read.schema(schemas.INVERTER_HISTORY).parquet(source), RUN)
+    whole = [(first, "a"), (first, "b"), (second, "a"), (second, "b")]
+    assert held() == whole and store.streamed_days() == []
+    ingest.stream_history_ingest(spark, source, store, checkpoint, RUN)
+    assert held() == whole
