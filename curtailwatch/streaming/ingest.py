@@ -18,7 +18,6 @@ and skipped: nothing is lost, nothing is counted twice.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
