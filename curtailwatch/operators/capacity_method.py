@@ -29,9 +29,13 @@ def capacity_method_stations(tiers: DataFrame, reference_days: DataFrame, run: R
     return exact.unionByName(without_days).distinct()
 
 
-def station_capacity_today(snapshot: DataFrame, stations: DataFrame) -> DataFrame:
-    """Total capacity of every inverter row reporting today, known to the master or not."""
-    return (snapshot
+def station_capacity_today(today: DataFrame, stations: DataFrame) -> DataFrame:
+    """Total capacity of today's rows, whether or not the master knows the inverter.
+
+    ``today`` comes from the join with the master, so an inverter whose master
+    row is repeated counts as often.
+    """
+    return (today
             .join(stations, "station_code", "left_semi")
             .groupBy("station_code")
             .agg(F.coalesce(F.sum("device_capacity"), F.lit(0.0)).alias("total_capacity")))

@@ -319,7 +319,7 @@ WHERE t.capacity_method
 
 STATION_CAPACITY_TODAY_SQL = """
 SELECT station_code, coalesce(sum(device_capacity), 0.0) AS total_capacity
-FROM inverter_today_snapshot
+FROM today_rows
 WHERE station_code IN (SELECT station_code FROM capacity_method_stations)
 GROUP BY station_code
 """
@@ -580,8 +580,7 @@ STEPS: dict[str, tuple[str, tuple[str, ...]]] = {
     "template_method_loss": (TEMPLATE_METHOD_LOSS_SQL, ("run", "template_method_rows")),
     "inverter_loss_detail": (INVERTER_LOSS_DETAIL_SQL, ("template_method_rows",)),
     "capacity_method_stations": (CAPACITY_METHOD_STATIONS_SQL, ("station_tiers",)),
-    "station_capacity_today": (STATION_CAPACITY_TODAY_SQL, ("inverter_today_snapshot",
-                                                            "capacity_method_stations")),
+    "station_capacity_today": (STATION_CAPACITY_TODAY_SQL, ("today_rows", "capacity_method_stations")),
     "capacity_method_loss": (CAPACITY_METHOD_LOSS_SQL, ("run", "today_rows", "station_capacity_today")),
     "station_loss_by_method": (STATION_LOSS_BY_METHOD_SQL, ("template_method_loss", "capacity_method_loss")),
     "curtailment_loss": (CURTAILMENT_LOSS_SQL, ("run", "station_loss_by_method")),

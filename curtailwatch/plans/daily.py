@@ -249,7 +249,7 @@ class DailyPlan:
 
     @cached_property
     def station_capacity_today(self) -> DataFrame:
-        return capacity_method.station_capacity_today(self.inverter_today_snapshot,
+        return capacity_method.station_capacity_today(self.today_rows,
                                                       self.per_station(self.capacity_method_stations))
 
     @cached_property
