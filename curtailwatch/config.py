@@ -59,6 +59,11 @@ class RunConfig:
         local = datetime.combine(as_of, time(run_hour_local))
         return cls(as_of=as_of, now=local - timedelta(hours=offset), run_stamp=local, **kwargs)
 
+    def on(self, day: date) -> "RunConfig":
+        """The same run on another day: same hour, rules and options."""
+        shift = self.as_of - day
+        return replace(self, as_of=day, now=self.now - shift, run_stamp=self.run_stamp - shift)
+
     def with_options(self, **kwargs) -> "RunConfig":
         return replace(self, **kwargs)
 

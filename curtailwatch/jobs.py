@@ -9,6 +9,8 @@ returns a lazy DataFrame; the caller decides when to act on it.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curtailwatch.config import RunConfig
@@ -16,7 +18,7 @@ from curtailwatch.functions import curtailed_flag
 from curtailwatch.operators import reports, trends
 from curtailwatch.operators.scope import inverter_today_snapshot as today_snapshot_of
 from curtailwatch.plans import refresh
-from curtailwatch.plans.daily import DailyPlan
+from curtailwatch.plans.daily import DailyPlan, checkpointed
 from curtailwatch.sources import history_store as hs
 from curtailwatch.sources.snapshots import CsvSnapshot
 from curtailwatch.sources.tables import DailyInputs, read_table, scheduled_run, table_path
@@ -340,12 +342,12 @@ def daily_curtailment_run(spark: SparkSession, folder: str, run: RunConfig | Non
     return refresh.daily_curtailment_run(DailyInputs.from_folder(spark, folder), workspace, run)
 
 
-def loss_history_recompute(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
-    """Recompute and republish every day of the today feed, each with its own window."""
+def loss_history_recompute(spark: SparkSession, folder: str, run: RunConfig | None = None,
+                           start: date | None = None, end: date | None = None) -> DataFrame:
+    """Recompute and republish the days from ``start`` to ``end`` that the today feed holds; all without them."""
     run = run or scheduled_run(spark, folder)
-    inputs = DailyInputs.from_folder(spark, folder)
     workspace = _workspace(spark, folder, "loss_history_recompute", loss=True)
-    return refresh.loss_history_recompute(inputs, workspace, refresh.feed_days(inputs.inverter_today), run)
+    return refresh.loss_history_recompute(DailyInputs.from_folder(spark, folder), workspace, run, start, end)
 
 
 def csv_snapshot_round_trip(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
@@ -405,6 +407,12 @@ def template_offline_days(spark: SparkSession, folder: str, run: RunConfig | Non
     return reports.template_offline_days(plan.clean_inverter_history, plan.inputs.devices, plan.run)
 
 
+def template_method_backtest(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """The template method's error on each uncurtailed day of the window, held out and estimated."""
+    inputs = DailyInputs.from_folder(spark, folder)
+    return DailyPlan(inputs, run or scheduled_run(spark, folder), materialize=checkpointed).template_method_backtest
+
+
 def loss_rerun_changes(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
     """What replacing the run day would change in the published table, per station."""
     plan = daily_plan(spark, folder, run)

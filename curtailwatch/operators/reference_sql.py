@@ -531,6 +531,42 @@ FULL JOIN (SELECT station_code, count(*) AS n, sum(limit_power) AS total
            FROM curtailment_loss GROUP BY station_code) e ON e.station_code = p.station_code
 """
 
+# Each held-out day as a station of its own: the steps of the daily estimate then apply unchanged.
+HELD_OUT_SQL = """
+SELECT {'station': l.station_code, 'day': l.report_date} AS station_code,
+       l.station_code AS station, l.report_date AS day, max(l.resource_value) AS kwh,
+       (SELECT count(*) FROM whole_log c WHERE c.curtailed AND c.station_code = l.station_code) AS days
+FROM whole_log l, run
+WHERE l.report_date < run.d
+GROUP BY l.station_code, l.report_date
+HAVING NOT bool_or(l.curtailed) AND days > 0
+"""
+
+HELD_OUT_LOG_SQL = """
+SELECT h.station_code, l.* EXCLUDE (station_code)
+FROM held_out h JOIN whole_log l ON l.station_code = h.station AND l.report_date <> h.day, run
+WHERE l.report_date < run.d AND NOT l.curtailed
+"""
+
+HELD_OUT_TODAY_SQL = """
+SELECT h.station_code, i.device_code AS device_full_code, i.device_capacity, i.inverter_actual_power AS daily_gen
+FROM held_out h JOIN inverter_history i ON i.station_code = h.station AND i.report_date = h.day
+"""
+
+TEMPLATE_METHOD_BACKTEST_SQL = """
+SELECT l.station_code.station AS station_code, l.station_code.day AS report_date, r.type, l.actual, l.expected,
+       l.limit_power AS error, l.limit_power / nullif(l.actual, 0.0) AS relative_error
+FROM template_method_loss l
+LEFT JOIN (SELECT station_code, max(type) AS type FROM reference_days GROUP BY station_code) r
+       ON r.station_code = l.station_code
+"""
+
+
+def _per_held_out_day(sql: str) -> str:
+    """The rows of ``sql`` repeated for each held-out day of their station."""
+    return f"SELECT h.station_code, x.* EXCLUDE (station_code) FROM held_out h JOIN ({sql}) x ON x.station_code = h.station"
+
+
 # Each step: its SQL body and the steps it reads.
 STEPS: dict[str, tuple[str, tuple[str, ...]]] = {
     "run": (RUN_SQL, ()),
@@ -627,6 +663,17 @@ OPTION_STEPS: dict[str, dict[str, tuple[str, tuple[str, ...]]]] = {
     "history_from_store": {
         "clean_inverter_history": (CLEAN_STORE_HISTORY_SQL, ("run", "backfill_history_store")),
     },
+    "held_out_days": {
+        "whole_log": (STATION_LOG_WINDOW_SQL, ("run", "curtailed_stations")),
+        "held_out": (HELD_OUT_SQL, ("run", "whole_log")),
+        "station_log_window": (HELD_OUT_LOG_SQL, ("run", "held_out", "whole_log")),
+        "curtailed_day_count": ("SELECT station_code, days FROM held_out", ("held_out",)),
+        "station_irradiation": ("SELECT station_code, NULL AS deviceCode, kwh FROM held_out", ("held_out",)),
+        "inverter_devices": (_per_held_out_day(INVERTER_DEVICES_SQL), ("held_out", "curtailed_stations")),
+        "inverter_today_snapshot": (HELD_OUT_TODAY_SQL, ("held_out",)),
+        "clean_inverter_history": (_per_held_out_day(CLEAN_INVERTER_HISTORY_SQL), ("run", "held_out")),
+        "template_method_backtest": (TEMPLATE_METHOD_BACKTEST_SQL, ("template_method_loss", "reference_days")),
+    },
     "capacity_fallback": {
         "capacity_method_stations": (CAPACITY_METHOD_STATIONS_FALLBACK_SQL,
                                      ("station_tiers", "reference_days")),

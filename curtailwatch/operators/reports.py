@@ -47,13 +47,12 @@ def template_offline_days(clean_history: DataFrame, devices: DataFrame, run: Run
     per_day = (clean_history
                .join(flags, DEVICE_KEYS, "inner")
                .groupBy("station_code", "report_date")
-               .agg(F.countDistinct(F.when(F.col("template_machine") == 1, F.col("device_full_code")))
-                    .alias("templates_producing"),
+               .agg(F.max(F.coalesce(F.col("template_machine") == 1, F.lit(False))).alias("template_producing"),
                     F.countDistinct(F.when(F.col("template_machine") == 0, F.col("device_full_code")))
                     .alias("ordinary_producing")))
     return (per_day
             .join(with_template, "station_code", "left_semi")
-            .where((F.col("templates_producing") == 0) & (F.col("ordinary_producing") > 0))
+            .where(~F.col("template_producing") & (F.col("ordinary_producing") > 0))
             .select("station_code", "report_date", "ordinary_producing"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curtailwatch.config import RunConfig
-from curtailwatch.operators import (audit, candidates, capacity_method, irradiation, loss,
+from curtailwatch.operators import (audit, backtest, candidates, capacity_method, irradiation, loss,
                                     reference_days, scope, template_method, tiers)
 from curtailwatch.sources.tables import DailyInputs
 from curtailwatch.sources.workspace import shared_folder
@@ -47,7 +47,8 @@ class DailyPlan:
     so that a very long job can cut its lineage there.
     """
 
-    SHAREABLE = ("station_log_window", "inverter_devices", "inverter_today_snapshot", "daily_irradiation")
+    SHAREABLE = ("station_log_window", "inverter_devices", "inverter_today_snapshot", "daily_irradiation",
+                 "station_daily_generation")
 
     def __init__(self, inputs: DailyInputs, run: RunConfig,
                  materialize: Callable[[DataFrame], DataFrame] | None = None,
@@ -270,6 +271,13 @@ class DailyPlan:
     def method_loss_totals(self) -> DataFrame:
         return loss.method_loss_totals(self.station_loss_by_method)
 
+    @cached_property
+    def template_method_backtest(self) -> DataFrame:
+        held_out = backtest.held_out_days(self.station_log_window, self.per_station(self.station_tiers), self.run)
+        days = backtest.held_out_reference_days(self.station_log_window, self.station_daily_generation, held_out, self.run)
+        return backtest.template_method_backtest(self.inputs.inverter_history, self.inverter_devices, held_out,
+                                                 self._materialize(days), self.run, self.per_station)
+
     # Audit -------------------------------------------------------------
     @cached_property
     def duplicate_station_days(self) -> DataFrame:

@@ -15,14 +15,15 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curtailwatch import schemas
 from curtailwatch.config import RunConfig
 from curtailwatch.functions import curtailed_flag
-from curtailwatch.plans.daily import DailyPlan
+from curtailwatch.plans.daily import DailyPlan, checkpointed
 from curtailwatch.sources import history_store as hs
 from curtailwatch.sources.publish import loss_table, replace_day, replace_days
 from curtailwatch.sources.tables import DailyInputs
@@ -134,48 +135,36 @@ def publish_daily_loss(inputs: DailyInputs, workspace: Workspace, run: RunConfig
     return workspace.loss.read()
 
 
-def recompute_days(inputs: DailyInputs, days: list[date], run: RunConfig) -> DataFrame:
-    """The published rows of several past days, each computed with its own window.
+def window_generation(history: DataFrame, run: RunConfig) -> DataFrame:
+    """The run's window of ``history``, a table of station generation by day."""
+    return history.where(F.col("report_date").between(F.lit(run.window_start), F.lit(run.window_end)))
 
-    One lazy plan per day, stacked into one DataFrame: every day keeps its
-    own lookback window, telemetry window and run stamp.
-    """
-    frames = [DailyPlan(inputs, RunConfig.scheduled(d, **_rules(run))).curtailment_loss for d in days]
-    if not frames:
-        return inputs.station_log.sparkSession.createDataFrame([], schemas.LIMIT_LOSS)
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result
-
-
-def loss_history_recompute(inputs: DailyInputs, workspace: Workspace, days: list[date],
-                           run: RunConfig, days_per_commit: int = 7) -> DataFrame:
-    """Recompute and republish the listed days; returns the table.
-
-    Days are recomputed and committed in chunks of ``days_per_commit``, so a
-    long range never builds one huge plan.  Each chunk replaces its days in
-    one commit, so a restart simply redoes the chunks.
-    """
-    days = sorted(days)
-    for start in range(0, len(days), days_per_commit):
-        chunk = days[start:start + days_per_commit]
-        replace_days(workspace.loss, recompute_days(inputs, chunk, run), chunk)
-    return workspace.loss.read()
 
+def loss_history_recompute(inputs: DailyInputs, workspace: Workspace, run: RunConfig, start: date | None = None,
+                           end: date | None = None, days_per_commit: int = 7) -> DataFrame:
+    """Recompute and republish the days from ``start`` to ``end``; returns the table.
 
-def _rules(run: RunConfig) -> dict:
-    """The rule parameters and options of ``run``, without its day and clock."""
-    keep = ("utc_offset_hours", "lookback", "tier_low", "tier_high", "nearest_k", "r2_min", "tolerance",
-            "deviation_digits", "inverter_types", "weather_suffix", "internal_database",
-            "irradiation_field", "telemetry_hours", "pool_templates", "sensor_agg", "skip_unpredicted",
-            "capacity_fallback")
-    return {k: getattr(run, k) for k in keep}
+    Each day is estimated as ``run`` on that day, with its own windows.  Days
+    that the today feed no longer holds can't be recomputed and keep their
+    published rows.  The history is summed by station and day once for all.
+    Days are committed in chunks, so a restart simply redoes them.
+    """
+    days = [d for d in feed_days(inputs.inverter_today) if (start or d) <= d <= (end or d)]
+    if days:
+        whole = run.on(days[-1]).with_options(lookback=run.lookback + (days[-1] - days[0]).days)
+        generation = checkpointed(DailyPlan(inputs, whole).station_daily_generation)
+    for at in range(0, len(days), days_per_commit):
+        runs = [run.on(d) for d in days[at:at + days_per_commit]]
+        losses = [DailyPlan(inputs, r, precomputed={"station_daily_generation": window_generation(generation, r)})
+                  .curtailment_loss for r in runs]
+        replace_days(workspace.loss, reduce(DataFrame.unionByName, losses), [r.as_of for r in runs])
+    return workspace.loss.read()
 
 
 def feed_days(inverter_today: DataFrame) -> list[date]:
     """Days present in the today feed (one row per day reaches the driver)."""
-    return sorted(r["data_date"] for r in inverter_today.select("data_date").distinct().collect())
+    days = inverter_today.where("data_date is not null").select("data_date").distinct()
+    return sorted(r["data_date"] for r in days.collect())
 
 
 def seed_table(table: VersionedTable, rows: DataFrame) -> VersionedTable:

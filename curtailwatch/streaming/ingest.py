@@ -18,6 +18,8 @@ and skipped: nothing is lost, nothing is counted twice.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +27,7 @@ from pyspark.sql import types as T
 from curtailwatch import schemas
 from curtailwatch.config import RunConfig
 from curtailwatch.functions import local_date, parse_utc, station_from_measurement, wall_clock
-from curtailwatch.plans.daily import DailyPlan
+from curtailwatch.plans.daily import DailyPlan, checkpointed
 from curtailwatch.sources import fs
 from curtailwatch.sources.publish import replace_day
 from curtailwatch.sources.tables import DailyInputs
@@ -161,10 +163,16 @@ class LossUpdates:
         self.today = VersionedTable(spark, f"{self.root}/arrived_today", schemas.INVERTER_TODAY)
         self.telemetry = VersionedTable(spark, f"{self.root}/arrived_telemetry", schemas.TELEMETRY)
 
+    @cached_property
+    def generation(self) -> DataFrame:
+        """Generation by station and day of the window, summed once for all batches."""
+        return checkpointed(DailyPlan(self.static, self.run).station_daily_generation)
+
     def republish(self) -> None:
         inputs = DailyInputs(self.static.station_log, self.static.devices, self.static.inverter_history,
                              self.today.read(), self.telemetry.read())
-        replace_day(self.loss, DailyPlan(inputs, self.run).curtailment_loss, self.run.as_of)
+        plan = DailyPlan(inputs, self.run, precomputed={"station_daily_generation": self.generation})
+        replace_day(self.loss, plan.curtailment_loss, self.run.as_of)
 
     def _on_batch(self, table: VersionedTable, stream: str, relevant):
         def handle(batch: DataFrame, batch_id: int) -> None:

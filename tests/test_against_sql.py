@@ -1,5 +1,7 @@
 """Every step of the daily job against its reference SQL, run by DuckDB."""
 
+import os
+
 import pytest
 
 from curtailwatch import jobs
@@ -57,6 +59,14 @@ def test_odd_tables_match_sql(spark, odd_dir, name):
     _check(spark, odd_dir, name, sql)
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_backtest_matches_sql(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no folder {name}")
+    _check(spark, folder, "template_method_backtest", reference_sql("template_method_backtest", "held_out_days"))
+
+
 @pytest.mark.parametrize("name", sorted(WRITING_QUERIES))
 def test_writing_job_matches_sql(spark, sf001, name):
     _check(spark, sf001, name, reference_sql(*WRITING_QUERIES[name]))
