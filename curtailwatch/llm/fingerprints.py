@@ -53,7 +53,7 @@ def with_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [simhash(t or "", words) for t in batch.column(1).to_pylist()]
+            prints = [simhash(t.as_py() or "", words) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.array(prints, dtype="u8").view("i8"))], ["id", "simhash"])
 

@@ -131,7 +131,7 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1024, mos
     that a repeated task finds the same rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_ids(tokenizer).encode
+        encoder = word_ids(tokenizer)
         end = np.array([end_id], dtype="<u4").tobytes()
         packer, rows, held = Packer(window, most_padding), [], 0
         sequence = TaskContext.get().partitionId() << 33
@@ -143,8 +143,9 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1024, mos
                 id_type = batch.column(0).type
                 for at in range(0, len(batch), TEXTS):
                     docs, texts = (c.to_pylist() for c in batch.slice(at, TEXTS).columns)
-                    for doc, ids in zip(docs, encode([t or "" for t in texts])):
+                    for doc, ids in zip(docs, encoder.encode([t or "" for t in texts])):
                         yield from packer.add(doc, np.frombuffer(ids + end, dtype="<u4"))
+            encoder.known.clear()  # the process outlives the task, and other stages need the memory
             yield from packer.close()
 
         for pieces in windows():

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -118,13 +117,14 @@ def quality_rating(model: OrdinalModel, text: Column) -> Column:
     """
     shared = {"weights": (np.flatnonzero(model.weights), model.weights[model.weights != 0]), "thresholds": model.thresholds}
 
-    @F.pandas_udf("expected_grade double, top_probability double")
-    def rate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("expected_grade double, top_probability double")
+    def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights = np.zeros(BUCKETS, dtype="f4")
         weights[shared["weights"][0]] = shared["weights"][1]
         own = OrdinalModel(weights, shared["thresholds"])
         for texts in batches:
-            above = own.above(np.array([own.score(t) for t in texts], dtype=float))
-            yield pd.DataFrame({"expected_grade": above.sum(axis=1), "top_probability": above[:, -1]})
+            above = own.above(np.array([own.score(t.as_py()) for t in texts], dtype=float))
+            yield pa.StructArray.from_arrays([pa.array(above.sum(axis=1)), pa.array(above[:, -1])],
+                                             ["expected_grade", "top_probability"])
 
     return rate(text)
