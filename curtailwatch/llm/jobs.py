@@ -19,7 +19,7 @@ from curtailwatch.llm.near_duplicates import near_duplicate_groups
 from curtailwatch.llm.packing import packed
 from curtailwatch.llm.quality import fit_ratings, quality_rating
 from curtailwatch.llm.shards import assign_shards
-from curtailwatch.llm.token_files import token_index, with_checksums, write_token_files
+from curtailwatch.llm.token_files import token_index, write_token_files
 from curtailwatch.sources.workspace import fresh_folder
 
 
@@ -52,9 +52,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 1024 tokens, with a checksum of its ids."""
-    pieces = packed(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    return (with_checksums(pieces).withColumnRenamed("n_ids", "length")
-            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
+    return packed(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, with_ids=False)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

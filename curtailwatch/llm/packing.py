@@ -14,6 +14,7 @@ remainders wait in memory.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -106,24 +107,27 @@ class Packer:
             yield self._fill()
 
 
-def _batch(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
+def _batch(rows: list[tuple], id_type: pa.DataType, with_ids: bool) -> pa.RecordBatch:
     docs, starts, ids, totals, sequences, offsets = zip(*rows)
-    ends = np.zeros(len(ids) + 1, dtype=np.int32)
-    np.cumsum([len(x) for x in ids], out=ends[1:])
-    tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).view("<i4")))
-    longs = [pa.array(x, pa.int64()) for x in (starts, totals, sequences, offsets)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(docs, id_type), longs[0], tokens, *longs[1:]],
-        ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
+    lengths = [len(x) for x in ids]
+    columns = {"doc_id": pa.array(docs, id_type)}
+    for name, values in (("start", starts), ("length", lengths), ("ids_crc32", [zlib.crc32(x) for x in ids]),
+                         ("doc_tokens", totals), ("sequence_id", sequences), ("offset", offsets)):
+        columns[name] = pa.array(values, pa.int64())
+    if with_ids:
+        ends = np.cumsum([0, *lengths]).astype("i4")
+        columns["ids"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).view("<i4")))
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def packed(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1024, most_padding: int = 8,
-           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+           id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
     """Pack all documents into sequences of at most ``window`` tokens.
 
     One row for each piece of a document: ``doc_id``, ``start`` (the
-    document's tokens before it), ``ids``, ``doc_tokens``, ``sequence_id`` and
-    ``offset`` (the sequence's tokens before it).  Each document ends with
+    document's tokens before it), ``length``, ``ids_crc32`` (unsigned, over
+    little-endian 32-bit ids), ``doc_tokens``, ``sequence_id``, ``offset`` (the
+    sequence's tokens before it) and, unless left out, ``ids``.  Each document ends with
     ``end_id``, so an empty or null text gives one token.  Every token lies in
     exactly one piece.  A sequence that its pieces don't fill is to be padded;
     only the last of a partition lacks more than ``most_padding`` tokens.
@@ -156,11 +160,11 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1024, mos
             sequence += 1
             held += offset
             if held >= BATCH:
-                yield _batch(rows, id_type)
+                yield _batch(rows, id_type, with_ids)
                 rows, held = [], 0
         if rows:
-            yield _batch(rows, id_type)
+            yield _batch(rows, id_type, with_ids)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
-        run, f"doc_id {kind}, start long, ids array<int>, doc_tokens long, sequence_id long, offset long")
+    schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    return docs.select(id_col, text_col).mapInArrow(run, schema + ", ids array<int>" * with_ids)
