@@ -101,19 +101,23 @@ def text_measures(docs: DataFrame, text_col: str, rules: LineRules = LineRules()
             .withColumn("base_failed", failed))
 
 
-def frequent_lines(docs: DataFrame, text_col: str, host_col: str, rules: LineRules = LineRules()) -> DataFrame:
-    """``(line)``: keys of the lines that too many different documents of their host hold.
+def host_texts(docs: DataFrame, text_col: str, host_col: str) -> DataFrame:
+    """``(host, copy, lines)``: each different text of a host once, with key and words of its lines.
 
-    Exact copies of a text within a host count as one document.
+    ``copy`` is a hash of the text.  Null texts are left out.
     """
     text, host = F.col(text_col), F.coalesce(F.col(host_col).cast("string"), F.lit(""))
-    texts = (docs.filter(text.isNotNull())
-             .select(host.alias("host"), F.xxhash64(text).alias("copy"),
-                     F.array_distinct(F.transform(_lines(text), lambda line: _line_key(line, host))).alias("lines"))
-             .groupBy("host", "copy").agg(F.first("lines").alias("lines")))
-    keyed = texts.select(F.explode("lines").alias("line"), "host")
+    line = lambda x: F.struct(_line_key(x, host).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words"))
+    return (docs.filter(text.isNotNull())
+            .select(host.alias("host"), F.xxhash64(text).alias("copy"), F.transform(_lines(text), line).alias("lines"))
+            .groupBy("host", "copy").agg(F.first("lines").alias("lines")))
+
+
+def frequent_lines(texts: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
+    """``(line)``: keys of the lines that too many of their host's ``texts`` (see ``host_texts``) hold."""
+    keyed = texts.select(F.explode(F.array_distinct("lines.line")).alias("line"), "host")
     counts = keyed.groupBy("line").agg(F.count("*").alias("n"), F.first("host").alias("host"))
-    hosts = docs.groupBy(host.alias("host")).agg(F.approx_count_distinct(F.xxhash64(text)).alias("documents"))
+    hosts = texts.groupBy("host").agg(F.approx_count_distinct("copy").alias("documents"))
     return (counts.filter(F.col("n") > rules.least_documents).join(hosts, "host")
             .filter(F.col("n") > rules.line_share * F.col("documents")).select("line"))
 
@@ -123,18 +127,16 @@ def line_verdicts(docs: DataFrame, carry: list[str], text_col: str = "text", hos
     """Measures and verdict of every row of ``docs``, with the row's columns ``carry`` in struct ``doc``.
 
     Adds to the measures of ``text_measures`` the keys of the row's
-    boilerplate lines (``removed``), the words in them (``removed_words``, each
-    line once) and ``kept``: false for texts that fail the measures or are depleted.  A null
-    text counts as empty and fails; rows without a host form one host.
-    Repeated rows get equal verdicts.
+    boilerplate lines (``removed``), the words in them (``removed_words``, as
+    often as each line stands in the text) and ``kept``: false for texts that
+    fail the measures or are depleted.  A null text counts as empty and fails;
+    rows without a host form one host.  Repeated rows get equal verdicts.
     """
     host = F.coalesce(F.col(host_col).cast("string"), F.lit(""))
-    frequent = saved(frequent_lines(docs, text_col, host_col, rules), "frequent_lines")
-    line = lambda x: F.struct(_line_key(x, host).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words"))
-    found = (docs.select(host.alias("host"), F.xxhash64(text_col).alias("copy"),
-                         F.explode(F.transform(_lines(F.col(text_col)), line)).alias("x"))
-             .select("host", "copy", "x.*").join(frequent, "line")
-             .groupBy("host", "copy", "line").agg(F.max("words").alias("words"))
+    texts = saved(host_texts(docs, text_col, host_col), "host_texts")
+    frequent = saved(frequent_lines(texts, rules), "frequent_lines")
+    found = (texts.select("host", "copy", F.explode("lines").alias("x")).select("host", "copy", "x.*")
+             .join(frequent, "line")
              .groupBy("host", "copy").agg(F.collect_set("line").alias("removed"), F.sum("words").alias("removed_words")))
     rows = docs.select(F.struct(*carry).alias("doc"), host.alias("host"), F.xxhash64(text_col).alias("copy"),
                        F.col(text_col).alias("measured"))

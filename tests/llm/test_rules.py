@@ -48,6 +48,19 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     assert all(found[30 + k].kept and found[30 + k].removed is None for k in range(20))
 
 
+def test_boilerplate_counts_as_often_as_it_stands_in_a_text(spark):
+    rules = LineRules(least_documents=5, line_share=0.1)
+    post = lambda k, n: f"Posted {2000 + n} at {1000 + k} by guest Reply Report"
+    own = lambda k: " ".join(f"own{k}x{j}" for j in range(10)).translate(str.maketrans("0123456789", "abcdefghij"))
+    full = lambda k: "\n".join([own(k), *[post(k, n) for n in range(30)]])
+    rows = [(k, full(k), "forum") for k in range(10)] + [(20 + k, full(3), "forum") for k in range(3)]
+    rows += [(30, "\n".join([*[own(40 + k) for k in range(9)], post(0, 1), post(0, 2)]), "forum")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc.doc_id: r for r in line_verdicts(docs, ["doc_id"], rules=rules).collect()}
+    assert all(found[k].removed_words == 240 and not found[k].kept for k in [*range(10), 20, 21, 22])
+    assert found[30].removed_words == 16 and found[30].kept
+
+
 def test_licences_by_phrase_and_by_notice(spark):
     rows = [(1, "x Released under the MIT License."), (2, "so Licensed under CC BY-NC 4.0 ok"), (3, "mit and license apart"),
             (4, None), (5, "General public-LICENSE, mit\nlicense"), (6, "Redistribution and use in source and binary forms"),
