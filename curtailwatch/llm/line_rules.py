@@ -2,8 +2,9 @@
 
 Menus, notices and other boilerplate stand in many documents of one host.
 Lines are normalised and hashed, the distinct documents of the host that hold
-each line are counted, and lines above the limit are removed.  A document of
-which too little remains is rejected.  All steps are DataFrame expressions.
+each line are counted, and lines that a large enough share of them holds are
+removed.  A document of which too little remains is rejected.  All steps are
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -28,14 +29,15 @@ class LineRules:
 
     A text fails at once with fewer than ``least_words`` words, or with more
     than ``most_repeated`` percent of its words in repeated windows.  A line is
-    boilerplate when more than ``least_documents`` documents of its host hold
-    it, and more than ``line_share`` of them.  A document is depleted when
-    removing such lines leaves less than ``least_left`` of its words.
+    boilerplate when at least a share ``line_share`` of its host's documents
+    hold it; ``least_documents`` of them prove that it is repeated at all, which
+    matters for small hosts only.  A document is depleted when removing such
+    lines leaves less than ``least_left`` of its words.
     """
 
     least_words: int = 20
     most_repeated: int = 30
-    least_documents: int = 50
+    least_documents: int = 5
     line_share: float = 0.005
     least_left: float = 0.2
 
@@ -118,8 +120,8 @@ def frequent_lines(texts: DataFrame, rules: LineRules = LineRules()) -> DataFram
     keyed = texts.select(F.explode(F.array_distinct("lines.line")).alias("line"), "host")
     counts = keyed.groupBy("line").agg(F.count("*").alias("n"), F.first("host").alias("host"))
     hosts = texts.groupBy("host").agg(F.approx_count_distinct("copy").alias("documents"))
-    return (counts.filter(F.col("n") > rules.least_documents).join(hosts, "host")
-            .filter(F.col("n") > rules.line_share * F.col("documents")).select("line"))
+    return (counts.filter(F.col("n") >= rules.least_documents).join(hosts, "host")
+            .filter(F.col("n") >= rules.line_share * F.col("documents")).select("line"))
 
 
 def line_verdicts(docs: DataFrame, carry: list[str], text_col: str = "text", host_col: str = "source",

@@ -61,6 +61,17 @@ def test_boilerplate_counts_as_often_as_it_stands_in_a_text(spark):
     assert found[30].removed_words == 16 and found[30].kept
 
 
+def test_equal_shares_of_a_host_give_equal_verdicts(spark):
+    sizes = [50, 200, 1000, 4000]
+    words = lambda k: "".join(chr(97 + int(d)) for d in str(k))  # digits do not tell lines apart
+    rows = [(n, k, f"own {words(k)}" + "\nShare this page" * (k % 10 == 0) + "\nrare notice" * (k % 1000 == 7), f"host{n}")
+            for n in sizes for k in range(n)]
+    docs = spark.createDataFrame(rows, "size long, k long, text string, source string")
+    found = line_verdicts(docs, ["size", "k"]).groupBy("doc.size").agg(
+        F.sum("removed_words").alias("words"), F.count("removed_words").alias("texts")).collect()
+    assert {r["size"]: (r.words, r.texts) for r in found} == {n: (3 * n // 10, n // 10) for n in sizes}
+
+
 def test_licences_by_phrase_and_by_notice(spark):
     rows = [(1, "x Released under the MIT License."), (2, "so Licensed under CC BY-NC 4.0 ok"), (3, "mit and license apart"),
             (4, None), (5, "General public-LICENSE, mit\nlicense"), (6, "Redistribution and use in source and binary forms"),
