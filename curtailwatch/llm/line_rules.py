@@ -119,7 +119,7 @@ def frequent_lines(texts: DataFrame, rules: LineRules = LineRules()) -> DataFram
     """``(line)``: keys of the lines that too many of their host's ``texts`` (see ``host_texts``) hold."""
     keyed = texts.select(F.explode(F.array_distinct("lines.line")).alias("line"), "host")
     counts = keyed.groupBy("line").agg(F.count("*").alias("n"), F.first("host").alias("host"))
-    hosts = texts.groupBy("host").agg(F.approx_count_distinct("copy").alias("documents"))
+    hosts = texts.groupBy("host").agg(F.count("*").alias("documents"))
     return (counts.filter(F.col("n") >= rules.least_documents).join(hosts, "host")
             .filter(F.col("n") >= rules.line_share * F.col("documents")).select("line"))
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from curtailwatch.llm.licences import licence_scan
-from curtailwatch.llm.line_rules import LineRules, line_verdicts, text_measures, without_lines
+from curtailwatch.llm.line_rules import LineRules, frequent_lines, line_verdicts, text_measures, without_lines
 from curtailwatch.llm.quality import features, fit, fit_ratings, quality_rating
 from curtailwatch.llm.shards import assign_shards, write_shards
 
@@ -72,6 +72,13 @@ def test_equal_shares_of_a_host_give_equal_verdicts(spark):
     assert {r["size"]: (r.words, r.texts) for r in found} == {n: (3 * n // 10, n // 10) for n in sizes}
 
 
+def test_lines_at_the_limit_go_on_every_host(spark):
+    lines = F.when(F.col("id") < 200, F.array(F.struct(F.xxhash64("host").alias("line"), F.lit(1).alias("words"))))
+    texts = (spark.range(40_000).withColumn("host", (F.col("id") % 20).cast("string"))  # 2000 texts each, 10 with the line
+             .select("host", F.xxhash64("id").alias("copy"), lines.alias("lines")))
+    assert frequent_lines(texts, LineRules(least_documents=5, line_share=0.005)).count() == 20
+
+
 def test_licences_by_phrase_and_by_notice(spark):
     rows = [(1, "x Released under the MIT License."), (2, "so Licensed under CC BY-NC 4.0 ok"), (3, "mit and license apart"),
             (4, None), (5, "General public-LICENSE, mit\nlicense"), (6, "Redistribution and use in source and binary forms"),
