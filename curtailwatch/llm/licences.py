@@ -45,7 +45,7 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 NOTICES = [
     Notice("mit", "Released under the MIT License", ("mit license",)),
     Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-           "and associated documentation files, to deal in the Software without restriction",
+           "and associated documentation files (the \"Software\"), to deal in the Software without restriction",
            ("permission is hereby granted", "deal in the software without restriction")),
     Notice("apache", "Licensed under the Apache License, Version 2.0", ("apache license",)),
     Notice("gpl", "licensed under the GNU General Public License, version 3", ("gnu general public license",)),
@@ -54,6 +54,8 @@ NOTICES = [
            ("free software", "general public license")),
     Notice("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software "
            "Foundation", ("lesser general public license",)),
+    Notice("lgpl", "This version of the GNU Lesser General Public License incorporates the terms and conditions of "
+           "version 3 of the GNU General Public License", ("lesser general public license",)),
     Notice("agpl", "under the terms of the GNU Affero General Public License as published by the Free Software "
            "Foundation", ("affero general public license",)),
     Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -65,8 +67,12 @@ NOTICES = [
     Notice("cc-by-nc", "Licensed under CC BY-NC 4.0", ("cc by nc",)),
     Notice("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
            ("creative commons attribution noncommercial",)),
+    Notice("cc-by-nc", "the terms and conditions of this Creative Commons Attribution-NonCommercial 4.0 International "
+           "Public License", ("creative commons attribution noncommercial",)),
     Notice("cc-by", "licensed under a Creative Commons Attribution 4.0 International License",
            ("creative commons attribution 4 0",)),
+    Notice("cc-by", "the terms and conditions of this Creative Commons Attribution 4.0 International Public License",
+           ("creative commons attribution 4 0",)),
     Notice("unlicense", "This is free and unencumbered software released into the public domain",
            ("free and unencumbered software",)),
 ]
