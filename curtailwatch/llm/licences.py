@@ -1,7 +1,7 @@
 """Finding licence notices in texts through a positional index of rare words.
 
 Each notice is indexed by its rarest words, as counted over all texts, with
-their places in the notice.  A text looks up the indexed words it has; each
+their places in the notice, and by so many that no match can lack them all.  A text looks up the indexed words it has; each
 hit says where the notice would start.  The text's words from there on are
 compared with the notice, and the notice's key phrases must be among them.
 All steps are DataFrame expressions on one row, so nothing is shuffled but the
@@ -86,10 +86,12 @@ def _texts(words: list[str]) -> Column:
     return F.array(*map(F.lit, words))
 
 
-def rare_word_index(docs: DataFrame, text_col: str, notices: list[Notice], rare: int = 3) -> list[tuple[str, int, int]]:
-    """``(word, notice, place)`` for the ``rare`` words of each notice with the highest IDF in all texts.
+def rare_word_index(docs: DataFrame, text_col: str, notices: list[Notice], least: float) -> list[tuple[str, int, int]]:
+    """``(word, notice, place)`` for the places of each notice whose words have the highest IDF in all texts.
 
-    Only counts of the notices' own words reach the driver.
+    One place more than a match by a share ``least`` of the words can miss is
+    taken, so that every match has at least one of them.  Only counts of the
+    notices' own words reach the driver.
     """
     vocabulary = sorted({w for n in notices for w in n.words})
     present = F.array_intersect(_all_words(F.lower(text_col)), _texts(vocabulary))
@@ -98,8 +100,10 @@ def rare_word_index(docs: DataFrame, text_col: str, notices: list[Notice], rare:
     idf = {w: log((counts.get("", 0) + 1) / (counts.get(w, 0) + 1)) for w in vocabulary}
     found = []
     for k, notice in enumerate(notices):
-        rarest = sorted(set(notice.words), key=lambda w: (-idf[w], w))[:rare]
-        found += [(w, k, place) for place, w in enumerate(notice.words) if w in rarest]
+        n = len(notice.words)
+        enough = sum((n - missed) / n >= least for missed in range(n))
+        rarest = sorted(enumerate(notice.words), key=lambda x: (-idf[x[1]], x[1], x[0]))[:enough]
+        found += [(w, k, place) for place, w in sorted(rarest)]
     return found
 
 
@@ -154,7 +158,7 @@ def licence_scan(docs: DataFrame, carry: list[str], text_col: str = "text", noti
     ``score``, the best such share, or 1 where only a phrase names the licence.
     A null text counts as empty.  Repeated rows get equal results.
     """
-    index = rare_word_index(docs, text_col, notices)
+    index = rare_word_index(docs, text_col, notices, least)
     wanted = sorted({w for w, _, _ in index} | {p.split()[-1] for p in phrases})
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = docs.select(F.struct(*carry).alias("doc"), text.alias("text"), _all_words(F.lower(text)).alias("words"))

@@ -1,8 +1,9 @@
 """Licence notices against the official texts."""
 
+from itertools import combinations
 from pathlib import Path
 
-from curtailwatch.llm.licences import licence_scan
+from curtailwatch.llm.licences import NOTICES, licence_scan
 
 TEXTS = Path(__file__).parent / "licences"
 LABELS = {"Apache-2.0": "apache", "BSD-3-Clause": "bsd", "GPL-3": "gpl", "ISC": "isc", "LGPL-2.1": "lgpl", "LGPL-3": "lgpl",
@@ -29,3 +30,12 @@ def test_official_texts_are_found_by_their_notices(spark):
     found = licence_scan(docs, ["label"], phrases={"no such phrase": "none"}).collect()
     assert len(found) == len(rows)
     assert [(r.doc.label, r.labels) for r in found if r.labels != [r.doc.label] or r.score < 1] == []
+
+
+def test_notices_are_found_whichever_words_differ(spark):
+    notice = next(n for n in NOTICES if n.label == "bsd")
+    spare = [k for k, w in enumerate(notice.words) if w not in " ".join(notice.phrases).split()]
+    rows = [(" ".join("other" if k in changed else w for k, w in enumerate(notice.words)),)
+            for changed in combinations(spare, len(notice.words) // 5)]
+    docs = spark.createDataFrame(rows, "text string")
+    assert licence_scan(docs, ["text"]).filter("labels = array('bsd')").count() == len(rows)
