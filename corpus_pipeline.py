@@ -30,10 +30,16 @@ def apply_line_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    groups = near_duplicate_groups(docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi").dropDuplicates(["doc_id"])
+    """Of each group of near copies, the document with the smallest id; one without an id only if none has one.
+
+    Ids may be missing or repeated, so rows are told apart by their places in a saved copy.
+    """
+    rows = saved(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                             F.monotonically_increasing_id().alias("place")), "placed_documents")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "place")
+    groups = near_duplicate_groups(rows.select(key.alias("key"), "doc.text"), "key")
+    first = groups.filter("key.place = component_id.place").select("key.place")
+    return rows.join(first, "place", "left_semi").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
