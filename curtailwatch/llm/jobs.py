@@ -18,7 +18,7 @@ from curtailwatch.llm.line_rules import line_verdicts
 from curtailwatch.llm.near_duplicates import near_duplicate_groups
 from curtailwatch.llm.packing import packed
 from curtailwatch.llm.quality import fit_ratings, quality_rating
-from curtailwatch.llm.shards import assign_shards
+from curtailwatch.llm.shards import shard_index, write_shards
 from curtailwatch.llm.token_files import token_index, write_token_files
 from curtailwatch.sources.workspace import fresh_folder
 
@@ -63,9 +63,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's shard, with shards of at most 64 MB of text."""
-    return (assign_shards(table(spark, folder, "documents"), 64 << 20, ["doc_id"])
-            .select("doc.doc_id", "bytes", "shard", "shard_bytes", "shard_rows"))
+    """Write all documents in shards of at most 64 MB of text and return where each document lies in them."""
+    docs, path = table(spark, folder, "documents"), fresh_folder(spark, "shards")
+    write_shards(docs, path, 64 << 20)
+    return shard_index(spark, path, docs.schema)
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

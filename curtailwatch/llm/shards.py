@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from curtailwatch.llm.storage import saved
 
@@ -69,7 +70,23 @@ def assign_shards(docs: DataFrame, limit: int, carry: list[str], id_col: str = "
 
 
 def write_shards(docs: DataFrame, path: str, limit: int, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Write all rows and columns of ``docs`` as Parquet, one folder ``_shard=b<bits>`` for each shard."""
+    """Write all rows and columns of ``docs`` as Parquet, one folder ``_shard=b<bits>`` for each shard.
+
+    Large shards may be written by several tasks, each adding a file.
+    """
     placed = assign_shards(docs, limit, docs.columns, id_col, text_col)
-    (placed.select("doc.*", F.concat(F.lit("b"), "shard").alias("_shard")).repartition("_shard")
+    (placed.select("doc.*", F.concat(F.lit("b"), "shard").alias("_shard")).hint("rebalance", "_shard")
      .write.partitionBy("_shard").parquet(path))
+
+
+def shard_index(spark: SparkSession, path: str, schema: StructType, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
+    """``(id_col, bytes, shard, shard_bytes, shard_rows)`` for every row in the shards at ``path``.
+
+    ``schema`` is that of the written rows.
+    """
+    written = spark.read.schema(StructType([schema[id_col], schema[text_col], StructField("_shard", StringType())])).parquet(path)
+    rows = written.select(id_col, F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes"),
+                          F.expr("substring(_shard, 2)").alias("shard"))
+    sizes = rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.count("*").alias("shard_rows"))
+    return rows.join(sizes, "shard").select(id_col, "bytes", "shard", "shard_bytes", "shard_rows")

@@ -7,10 +7,11 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from curtailwatch.llm.jobs import document_shards
 from curtailwatch.llm.licences import licence_scan
 from curtailwatch.llm.line_rules import LineRules, frequent_lines, line_verdicts, text_measures, without_lines
 from curtailwatch.llm.quality import features, fit, fit_ratings, quality_rating
-from curtailwatch.llm.shards import assign_shards, write_shards
+from curtailwatch.llm.shards import assign_shards, shard_index, write_shards
 
 
 def measures(text):
@@ -107,6 +108,18 @@ def test_shards_fit_their_limit(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == len(rows)
 
 
+def test_documents_are_read_back_from_their_shards(spark, tmp_path):
+    rows = [(k, "é" * (k % 50)) for k in range(300)] + [(7, None), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    write_shards(docs, str(tmp_path / "out"), 2000)
+    found = shard_index(spark, str(tmp_path / "out"), docs.schema).collect()
+    assert Counter((r.doc_id, r.bytes) for r in found) == Counter((k, len((t or "").encode())) for k, t in rows)
+    assert len({r.shard for r in found}) > 1 and all(r.shard_bytes <= 2000 for r in found)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    placed = document_shards(spark, str(tmp_path))
+    assert placed.count() == len(rows) and all("/_shard=b" in f for f in placed.inputFiles())
+
+
 def test_classifier_learns_ordered_grades(spark):
     rng = random.Random(6)
     def text(grade):
