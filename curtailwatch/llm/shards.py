@@ -56,8 +56,9 @@ def assign_shards(docs: DataFrame, limit: int, carry: list[str], id_col: str = "
         bits = max(0, ceil(log2(max(largest, 1) / limit))) + SPARE_BITS
         placed = pending.withColumn("cell", F.shiftrightunsigned("code", 64 - bits))
         cells = placed.groupBy("path", "cell").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows"))
-        own = (_directory(cells, bits, limit)
-               .withColumnsRenamed({"bytes": "shard_bytes", "rows": "shard_rows"}))
+        # Saved, so that its size is known and a small one is broadcast: the rows are not shuffled to join it.
+        own = saved(_directory(cells, bits, limit)
+                    .withColumnsRenamed({"bytes": "shard_bytes", "rows": "shard_rows"}), "shard_directory")
         name = F.concat("path", F.expr(f"left(lpad(bin(cell), {bits}, '0'), depth)"))
         found = placed.join(own, ["path", "cell"]).withColumn("shard", name)
         over = (F.col("shard_bytes") > limit) & (F.col("shard_rows") > 1)
