@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curtailwatch.llm.bpe import bpe_decoded, bpe_encoded
+from curtailwatch.llm.fill_in_middle import restored, with_middle_last
 from curtailwatch.llm.licences import licence_scan
 from curtailwatch.llm.line_rules import line_verdicts
 from curtailwatch.llm.near_duplicates import near_duplicate_groups
@@ -102,3 +103,11 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return (rated(docs, table(spark, folder, "labels")).select("doc_id", "rating.*")
             .withColumn("kept", F.col("top_probability") >= 0.5))
+
+
+def middles_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the middle of all documents to their end and back; where they were cut, and digests of both texts."""
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return with_middle_last(table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc.doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+        digest(restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
