@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from curtailwatch.llm.bpe import bpe_decoded, bpe_encoded
 from curtailwatch.llm.fill_in_middle import restored, with_middle_last
+from curtailwatch.llm.filter_audit import filter_interactions, later_copies, text_facts
 from curtailwatch.llm.licences import licence_scan
 from curtailwatch.llm.line_rules import line_verdicts
 from curtailwatch.llm.near_duplicates import near_duplicate_groups
@@ -111,3 +112,17 @@ def middles_last(spark: SparkSession, folder: str) -> DataFrame:
     return with_middle_last(table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc.doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
         digest(restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from all documents, by source, in each of their 120 orders."""
+    facts = text_facts(table(spark, folder, "documents"))
+    failing = {
+        "A": facts.filter("words < 50"),
+        "B": facts.filter("100 * distinct_words < 65 * words"),
+        "C": facts.filter("100 * capitals > 5 * chars"),
+        "D": facts.filter("symbols > 0"),
+        "E": later_copies(facts),
+    }
+    labels = table(spark, folder, "labels").selectExpr("doc_id AS id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    return filter_interactions(facts, failing, labels)
