@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curtailwatch.llm.best_fit import packed_whole
 from curtailwatch.llm.bpe import bpe_decoded, bpe_encoded
 from curtailwatch.llm.fill_in_middle import restored, with_middle_last
 from curtailwatch.llm.filter_audit import filter_interactions, later_copies, text_facts
@@ -126,3 +127,8 @@ def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
     }
     labels = table(spark, folder, "labels").selectExpr("doc_id AS id", "quality = 1 AS good", "toxic = 1 AS toxic")
     return filter_interactions(facts, failing, labels)
+
+
+def whole_documents_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into few sequences of 4096 tokens and cut only longer ones; one row for each piece."""
+    return packed_whole(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1, with_ids=False)
