@@ -277,7 +277,7 @@ def template_hours_all_days(spark: SparkSession, folder: str, run: RunConfig | N
 
 # Jobs that write ------------------------------------------------------------
 # Each starts a fresh workspace under the session's shared checkpoint folder,
-# seeded with the store and published table found in ``folder`` as left by
+# which takes over the store and published table found in ``folder`` as left by
 # earlier runs, performs its writes, and returns what it reads back.
 
 
@@ -285,9 +285,9 @@ def _workspace(spark: SparkSession, folder: str, purpose: str, store: bool = Fal
                loss: bool = False) -> refresh.Workspace:
     workspace = refresh.Workspace(spark, fresh_folder(spark, purpose))
     if store:
-        refresh.seed_table(workspace.store, read_table(spark, folder, "inverter_store"))
+        workspace.store.take_over(table_path(folder, "inverter_store"))
     if loss:
-        refresh.seed_table(workspace.loss, read_table(spark, folder, "limit_loss"))
+        workspace.loss.take_over(table_path(folder, "limit_loss"))
     return workspace
 
 
@@ -321,6 +321,25 @@ def backfill_refresh_days(spark: SparkSession, folder: str, run: RunConfig | Non
     return workspace.store.read()
 
 
+def stale_history_days(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """Days of the history store that the source has corrected since, or that were stored in part."""
+    return hs.stale_history_days(read_table(spark, folder, "inverter_store"), read_table(spark, folder, "inverter_history"),
+                                 run or scheduled_run(spark, folder))
+
+
+def reclaimable_store_folders(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """Data folders that the history store no longer needs once it is up to date: expired and corrected days.
+
+    The store is first written day by day, as earlier runs would have left it.
+    """
+    run = run or scheduled_run(spark, folder)
+    store, source = _workspace(spark, folder, "reclaimable_store_folders").store, read_table(spark, folder, "inverter_history")
+    refresh.seed_table(store, read_table(spark, folder, "inverter_store"))
+    hs.backfill_history(store, source, run)
+    hs.refetch_stale_days(store, source, run)
+    return hs.reclaimable_folders(store)
+
+
 def refresh_inputs(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
     """Snapshot the day's scoped inputs and bring the history store up to date."""
     run = run or scheduled_run(spark, folder)

@@ -40,6 +40,13 @@ def list_names(spark: SparkSession, path: str, directories: bool | None = None)
     return sorted(names)
 
 
+def size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Files under ``path`` and their bytes."""
+    fs, p = _fs(spark, path)
+    found = fs.getContentSummary(p)
+    return found.getFileCount(), found.getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)
