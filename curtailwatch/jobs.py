@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curtailwatch.config import RunConfig
 from curtailwatch.functions import curtailed_flag
 from curtailwatch.operators import reports, trends
+from curtailwatch.operators.like_weather import irradiation_cross_check as cross_check
 from curtailwatch.operators.scope import inverter_today_snapshot as today_snapshot_of
 from curtailwatch.plans import refresh
 from curtailwatch.plans.daily import DailyPlan, checkpointed
@@ -24,6 +25,7 @@ from curtailwatch.sources.snapshots import CsvSnapshot
 from curtailwatch.sources.tables import DailyInputs, read_table, scheduled_run, table_path
 from curtailwatch.sources.workspace import fresh_folder
 from curtailwatch.streaming import ingest as streams
+from curtailwatch.streaming import outages
 from curtailwatch import schemas
 
 
@@ -412,6 +414,13 @@ def streaming_loss_updates(spark: SparkSession, folder: str, run: RunConfig | No
     return workspace.loss.read()
 
 
+def sensor_outages(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """When each weather sensor was silent for more than 20 minutes today, from the telemetry stream."""
+    root = fresh_folder(spark, "sensor_outages")
+    return outages.watch_sensors(spark, table_path(folder, "telemetry"), outages.covered_table(spark, f"{root}/covered"),
+                                 f"{root}/checkpoint", run or scheduled_run(spark, folder))
+
+
 # Reports ----------------------------------------------------------------------
 
 
@@ -432,6 +441,12 @@ def template_method_backtest(spark: SparkSession, folder: str, run: RunConfig |
     return DailyPlan(inputs, run or scheduled_run(spark, folder), materialize=checkpointed).template_method_backtest
 
 
+def loss_confidence(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """Each station's template-method loss with a 90 percent range, by redrawing its reference days."""
+    inputs = DailyInputs.from_folder(spark, folder)
+    return DailyPlan(inputs, run or scheduled_run(spark, folder), materialize=checkpointed).loss_confidence
+
+
 def loss_rerun_changes(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
     """What replacing the run day would change in the published table, per station."""
     plan = daily_plan(spark, folder, run)
@@ -449,7 +464,39 @@ def logged_loss_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return trends.logged_loss_comparison(read_table(spark, folder, "limit_loss"), read_table(spark, folder, "station_log"))
 
 
+def _read(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, folder, n) for n in names]
+
+
 def inverter_health(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
     """How each ordinary inverter's output changed relative to its station's templates."""
-    names = ("inverter_history", "devices", "station_log")
-    return trends.inverter_health(*(read_table(spark, folder, n) for n in names), run or scheduled_run(spark, folder))
+    tables = _read(spark, folder, "inverter_history", "devices", "station_log")
+    return trends.inverter_health(*tables, run or scheduled_run(spark, folder))
+
+
+def inverter_decline_onset(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """The day from which on each ordinary inverter fell behind its station's templates."""
+    tables = _read(spark, folder, "inverter_history", "devices", "station_log")
+    return trends.inverter_decline_onset(*tables, run or scheduled_run(spark, folder))
+
+
+def template_candidates(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """Each station's inverters, ranked by how well they would serve as its template."""
+    tables = _read(spark, folder, "inverter_history", "devices", "station_log")
+    return trends.template_candidates(*tables, run or scheduled_run(spark, folder))
+
+
+def fleet_hours_ranks(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """All inverters by output per capacity and sunlight, with the share of the fleet below each."""
+    return trends.fleet_hours_ranks(*_read(spark, folder, "inverter_history", "station_log"), run or scheduled_run(spark, folder))
+
+
+def curtailment_rate_report(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """Monthly curtailment rates of every station and of the fleet."""
+    return trends.curtailment_rates(*_read(spark, folder, "inverter_history", "limit_loss"), run or scheduled_run(spark, folder))
+
+
+def irradiation_cross_check(spark: SparkSession, folder: str, run: RunConfig | None = None) -> DataFrame:
+    """Today's irradiation of each curtailed station's sensors beside that of stations with like weather."""
+    plan = daily_plan(spark, folder, run)
+    return cross_check(plan.inputs.station_log, plan.daily_irradiation, plan.curtailed_stations, plan.run)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curtailwatch.config import RunConfig
-from curtailwatch.operators import (audit, backtest, candidates, capacity_method, irradiation, loss,
+from curtailwatch.operators import (audit, backtest, candidates, capacity_method, confidence, irradiation, loss,
                                     reference_days, scope, template_method, tiers)
 from curtailwatch.sources.tables import DailyInputs
 from curtailwatch.sources.workspace import shared_folder
@@ -278,6 +278,12 @@ class DailyPlan:
         return backtest.template_method_backtest(self.inputs.inverter_history, self.inverter_devices, held_out,
                                                  self._materialize(days), self.run, self.per_station)
 
+    @cached_property
+    def loss_confidence(self) -> DataFrame:
+        patterns = confidence.day_patterns(self.clean_inverter_history, self.reference_days, self.inverter_devices, self.today_rows)
+        return confidence.loss_confidence(self.station_loss_by_method, self.reference_days, patterns, self.template_hours_today,
+                                          self.today_rows)
+
     # Audit -------------------------------------------------------------
     @cached_property
     def duplicate_station_days(self) -> DataFrame:
