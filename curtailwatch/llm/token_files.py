@@ -25,7 +25,7 @@ ORC_OPTIONS = {
     "orc.create.index": "true",
     "orc.row.index.stride": "1000",
     "orc.stripe.size": str(32 << 20),
-    "compression": "zstd",
+    "compression": "none",  # packed integers hardly shrink further
 }
 
 
