@@ -8,6 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A reference to the column of this name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def row_of(names: list[str]) -> Column:
+    """A struct of the named columns."""
+    return F.struct(*map(quoted, names))
+
+
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once a row.
 

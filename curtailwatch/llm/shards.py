@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from curtailwatch.llm.columns import row_of
 from curtailwatch.llm.storage import saved
 
 #: Bits read beyond those that even shards would need; unevenness is settled in them.
@@ -44,12 +45,11 @@ def assign_shards(docs: DataFrame, limit: int, carry: list[str], id_col: str = "
 
     Rows are spread by the hash of their id.  Where many rows share an id, or
     large texts fall together, further bits come from the rows' places in a
-    saved copy of the ids, so repeated rows are split as well.  A null text has
+    saved copy of these rows, so repeated rows are split as well.  A null text has
     no bytes; null ids are hashed like any other.
     """
-    rows = docs.select(F.struct(*carry).alias("doc"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes"),
+    pending = docs.select(row_of(carry).alias("doc"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes"),
                        F.xxhash64(id_col).alias("code"), F.lit("").alias("path"))
-    pending = saved(rows.withColumn("place", F.monotonically_increasing_id()), "shard_rows")
     done = None
     while True:
         largest = pending.groupBy("path").agg(F.sum("bytes").alias("n")).agg(F.max("n")).first()[0] or 0
@@ -64,20 +64,32 @@ def assign_shards(docs: DataFrame, limit: int, carry: list[str], id_col: str = "
         over = (F.col("shard_bytes") > limit) & (F.col("shard_rows") > 1)
         fitting = found.filter(~over).select("doc", "bytes", "shard", "shard_bytes", "shard_rows")
         done = fitting if done is None else done.union(fitting)
-        if cells.filter((F.col("bytes") > limit) & (F.col("rows") > 1)).isEmpty():
+        if own.filter(over).isEmpty():
             return done
-        pending = saved(found.filter(over).select("doc", "bytes", F.xxhash64("code", "place").alias("code"),
-                                                  F.col("shard").alias("path"), "place"), "shard_rows")
+        crowded = found.filter(over).select("doc", "bytes", "code", F.col("shard").alias("path"))
+        pending = (saved(crowded.withColumn("place", F.monotonically_increasing_id()), "shard_rows")
+                   .withColumn("code", F.xxhash64("code", "place")).drop("place"))
+
+
+def shard_column(names: list[str]) -> str:
+    """The name under which shards are told apart among columns ``names``."""
+    name = "_shard"
+    while name in names:
+        name = "_" + name
+    return name
 
 
 def write_shards(docs: DataFrame, path: str, limit: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write all rows and columns of ``docs`` as Parquet, one folder ``_shard=b<bits>`` for each shard.
 
+    If ``docs`` has a column of that name, the folders' begins with more underscores.
+
     Large shards may be written by several tasks, each adding a file.
     """
     placed = assign_shards(docs, limit, docs.columns, id_col, text_col)
-    (placed.select("doc.*", F.concat(F.lit("b"), "shard").alias("_shard")).hint("rebalance", "_shard")
-     .write.partitionBy("_shard").parquet(path))
+    name = shard_column(docs.columns)
+    (placed.select("doc.*", F.concat(F.lit("b"), "shard").alias(name)).hint("rebalance", name)
+     .write.partitionBy(name).parquet(path))
 
 
 def shard_index(spark: SparkSession, path: str, schema: StructType, id_col: str = "doc_id",
@@ -86,8 +98,9 @@ def shard_index(spark: SparkSession, path: str, schema: StructType, id_col: str
 
     ``schema`` is that of the written rows.
     """
-    written = spark.read.schema(StructType([schema[id_col], schema[text_col], StructField("_shard", StringType())])).parquet(path)
+    name = shard_column(schema.names)
+    written = spark.read.schema(StructType([schema[id_col], schema[text_col], StructField(name, StringType())])).parquet(path)
     rows = written.select(id_col, F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes"),
-                          F.expr("substring(_shard, 2)").alias("shard"))
+                          F.expr(f"substring({name}, 2)").alias("shard"))
     sizes = rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.count("*").alias("shard_rows"))
     return rows.join(sizes, "shard").select(id_col, "bytes", "shard", "shard_bytes", "shard_rows")
