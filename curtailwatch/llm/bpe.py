@@ -23,9 +23,9 @@ from curtailwatch.llm.encoding import LONGEST, pieces
 #: How GPT-2-style vocabularies split a text into words.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Texts encoded or decoded at once, bytes of words merged at once, and rounds of a recursive query.
-TEXTS, WORD_BYTES, ROUNDS = 1000, 1 << 19, 32
+TEXTS, WORD_BYTES, ROUNDS = 1000, 1 << 18, 32
 #: Text pieces, and words, whose ids are kept per process; all are dropped when there are more.
-KEPT = 400_000
+KEPT = 500_000
 #: A word of more bytes needs as many rounds; it is merged with a heap instead.
 LONG_WORD = 2000
 
@@ -177,8 +177,14 @@ def ranked_bpe(path: str, pattern: str) -> RankedBpe:
 
 
 def bpe_encoded(docs: DataFrame, ranks: str, pattern: str = PATTERN, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
-    """``(doc_id, ids)`` for every text, without special tokens; a null text counts as empty."""
+                text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """``(doc_id, ids)`` for every text, without special tokens; a null text counts as empty.
+
+    With ``decoded``, the ids are decoded again at once, as by ``bpe_decoded``, so
+    that a task needs one process and database instead of two.
+    """
+    names = ["doc_id", "ids"] + ["bytes"] * decoded
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ranked_bpe(ranks, pattern)
         for batch in batches:
@@ -187,10 +193,11 @@ def bpe_encoded(docs: DataFrame, ranks: str, pattern: str = PATTERN, id_col: str
                 ids = bpe.encode([t or "" for t in part.column(1).to_pylist()])
                 ends = np.cumsum([0, *[len(x) // 4 for x in ids]]).astype("i4")
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
-                yield pa.RecordBatch.from_arrays([part.column(0), lists], ["doc_id", "ids"])
+                back = [pa.array(bpe.decode(lists), pa.binary())] if decoded else []
+                yield pa.RecordBatch.from_arrays([part.column(0), lists, *back], names)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"doc_id {kind}, ids array<int>")
+    return docs.select(id_col, text_col).mapInArrow(run, f"doc_id {kind}, ids array<int>" + ", bytes binary" * decoded)
 
 
 def bpe_decoded(tokens: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:

@@ -78,6 +78,7 @@ def test_bpe_equals_tiktoken_and_decodes(docs, tokenizer_dir):
     own = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=bpe.RankedBpe(path, bpe.PATTERN).ranks, special_tokens={})
     rows = bpe.bpe_decoded(bpe.bpe_encoded(docs, path), path).collect()
     assert len(rows) == len(ODD_TEXTS)
+    assert sorted(rows) == sorted(bpe.bpe_encoded(docs, path, decoded=True).collect())
     for row in rows:
         text = ODD_TEXTS[row.doc_id] or ""
         assert row.ids == own.encode_ordinary(text)
