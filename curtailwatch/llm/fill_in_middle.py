@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curtailwatch.llm.columns import row_of
+
 PREFIX, SUFFIX, MIDDLE = MARKERS = ("<P>", "<S>", "<M>")
 #: Characters matched at once; each repetition takes some 170 bytes while it is kept.
 STRETCH = 1 << 18
@@ -96,7 +98,7 @@ def with_middle_last(docs: DataFrame, rule: MiddleRule = MiddleRule(), id_col: s
         for keys, texts in batches:
             yield pa.array((rearranged(t.as_py() or "", k.as_py() or "", rule, units) for k, t in zip(keys, texts)), fields)
 
-    return (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+    return (docs.select(row_of(docs.columns).alias("doc"),
                         rearrange(F.col(id_col).cast("string"), F.col(text_col)).alias("own"))
             .select("doc", "own.*"))
 

@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curtailwatch.llm.columns import quoted
+
 #: Lower-cases A-Z, and turns ASCII other than letters and digits into spaces.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 #: Lexicons, each giving one byte of a fingerprint.
@@ -99,6 +101,7 @@ def with_fingerprints(docs: DataFrame, lexicon: list[bytes], columns: dict[str,
     Equal texts get equal fingerprints, and a null text counts as empty.
     """
     kept = [c for c in docs.columns if c not in columns]
+    names = [f"c{k}" for k in range(len(kept) + len(columns))]  # mapInArrow can't read names with a dot
     shared = docs.sparkSession.sparkContext.broadcast({t: xxhash.xxh64_intdigest(t) for t in lexicon})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,10 +109,11 @@ def with_fingerprints(docs: DataFrame, lexicon: list[bytes], columns: dict[str,
         for batch in batches:
             prints = [pa.array([fingerprint(t.as_py() or "", known) for t in column], pa.string())
                       for column in batch.columns[len(kept):]]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *prints], [*kept, *columns.values()])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *prints], names)
 
-    types = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
-    return docs.select(*kept, *columns).mapInArrow(run, ", ".join([*types, *[f"`{c}` string" for c in columns.values()]]))
+    types = [docs.schema[c].dataType.simpleString() for c in kept] + ["string"] * len(columns)
+    return docs.select(*map(quoted, [*kept, *columns])).toDF(*names).mapInArrow(
+        run, ", ".join(map(" ".join, zip(names, types)))).toDF(*kept, *columns.values())
 
 
 def likeness(a: Column, b: Column) -> Column:

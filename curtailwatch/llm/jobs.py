@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curtailwatch.llm.best_fit import packed_whole
-from curtailwatch.llm.bpe import bpe_decoded, bpe_encoded
+from curtailwatch.llm.bpe import bpe_encoded
+from curtailwatch.llm.columns import row_of
 from curtailwatch.llm.fill_in_middle import restored, with_middle_last
 from curtailwatch.llm.filter_audit import filter_interactions, later_copies, text_facts
 from curtailwatch.llm.licences import licence_scan
@@ -84,26 +85,26 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents by the multilingual ranks and decode them again; digests of both."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return bpe_decoded(bpe_encoded(table(spark, folder, "documents"), ranks), ranks).select(
+    return bpe_encoded(table(spark, folder, "documents"), ranks, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 def rated(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with struct ``rating``, by a model fitted on ``labels``.
+    """Every row of ``docs`` in struct ``doc``, with struct ``rating`` by a model fitted on ``labels``.
 
     A label's grade is 2 for good and harmless text, 1 for text that lacks one
     of the two and 0 for text that lacks both.
     """
     grades = labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
-    return docs.withColumn("rating", quality_rating(fit_ratings(docs, grades), F.col("text")))
+    return docs.select(row_of(docs.columns).alias("doc"), quality_rating(fit_ratings(docs, grades), F.col("text")).alias("rating"))
 
 
 def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's expected grade and its chance of the highest one; kept from one half on."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return (rated(docs, table(spark, folder, "labels")).select("doc_id", "rating.*")
+    return (rated(docs, table(spark, folder, "labels")).select("doc.doc_id", "rating.*")
             .withColumn("kept", F.col("top_probability") >= 0.5))
 
 

@@ -18,7 +18,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curtailwatch.llm.columns import bound
+from curtailwatch.llm.columns import bound, row_of
 
 #: Letters, digits and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -161,7 +161,7 @@ def licence_scan(docs: DataFrame, carry: list[str], text_col: str = "text", noti
     index = rare_word_index(docs, text_col, notices, least)
     wanted = sorted({w for w, _, _ in index} | {p.split()[-1] for p in phrases})
     text = F.coalesce(F.col(text_col), F.lit(""))
-    words = docs.select(F.struct(*carry).alias("doc"), text.alias("text"), _all_words(F.lower(text)).alias("words"))
+    words = docs.select(row_of(carry).alias("doc"), text.alias("text"), _all_words(F.lower(text)).alias("words"))
     # Full lower-casing never hides an ASCII word; the exact words are taken where one of them occurs.
     exact = F.when(F.arrays_overlap("words", _texts(wanted)), _all_words(F.translate("text", UPPER, LOWER)))
     chosen = words.select("doc", F.size("words").cast("long").alias("n_words"), exact.alias("words"))

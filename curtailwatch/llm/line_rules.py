@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curtailwatch.llm.columns import bound
+from curtailwatch.llm.columns import bound, row_of
 from curtailwatch.llm.storage import saved
 
 #: A word is a run of characters other than ASCII white space.
@@ -140,7 +140,7 @@ def line_verdicts(docs: DataFrame, carry: list[str], text_col: str = "text", hos
     found = (texts.select("host", "copy", F.explode("lines").alias("x")).select("host", "copy", "x.*")
              .join(frequent, "line")
              .groupBy("host", "copy").agg(F.collect_set("line").alias("removed"), F.sum("words").alias("removed_words")))
-    rows = docs.select(F.struct(*carry).alias("doc"), host.alias("host"), F.xxhash64(text_col).alias("copy"),
+    rows = docs.select(row_of(carry).alias("doc"), host.alias("host"), F.xxhash64(text_col).alias("copy"),
                        F.col(text_col).alias("measured"))
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     # One condition on both sides of the join: the text is not measured again to filter by it.
