@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curtailwatch.llm.columns import row_of
 from curtailwatch.llm.jobs import packed_pieces, rated, table
 from curtailwatch.llm.line_rules import line_verdicts, without_lines
 from curtailwatch.llm.near_duplicates import near_duplicate_groups
@@ -18,7 +19,7 @@ from curtailwatch.llm.storage import saved
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier expects to be good and harmless."""
-    return rated(docs, table(spark, folder, "labels")).filter("rating.top_probability >= 0.5").select(*docs.columns)
+    return rated(docs, table(spark, folder, "labels")).filter("rating.top_probability >= 0.5").select("doc.*")
 
 
 def apply_line_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Ids may be missing or repeated, so rows are told apart by their places in a saved copy.
     """
-    rows = saved(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+    rows = saved(docs.select(row_of(docs.columns).alias("doc"),
                              F.monotonically_increasing_id().alias("place")), "placed_documents")
     key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "place")
     groups = near_duplicate_groups(rows.select(key.alias("key"), "doc.text"), "key")
