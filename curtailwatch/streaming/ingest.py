@@ -12,13 +12,14 @@ and skipped: nothing is lost, nothing is counted twice.
   memory with the number of days.
 * ``history_ingest`` sets streamed daily inverter rows aside and brings each
   window day that no other writer holds into the history store whole.
-* ``loss_updates`` accumulates today's inverter rows and telemetry as they
-  arrive and republishes day D's loss after every batch, in one commit.
+* ``loss_updates`` keeps today's inverter rows and each sensor's largest reading
+  as they arrive and republishes day D's loss after every batch, in one commit.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 from curtailwatch import schemas
 from curtailwatch.config import RunConfig
 from curtailwatch.functions import local_date, parse_utc, station_from_measurement, wall_clock
+from curtailwatch.operators.irradiation import weather_series
 from curtailwatch.plans.daily import DailyPlan, checkpointed
 from curtailwatch.sources import fs
 from curtailwatch.sources.publish import replace_day
@@ -150,6 +152,33 @@ def stream_history_ingest(spark: SparkSession, history_path: str, store: Version
 
 # Loss updates -----------------------------------------------------------------
 
+SENSORS = T.StructType([
+    T.StructField("database", T.StringType()),
+    T.StructField("measurement", T.StringType()),
+    T.StructField("deviceCode", T.StringType()),
+    T.StructField("has_value", T.BooleanType()),
+    T.StructField("read_today", T.BooleanType()),
+    T.StructField("max_qx012", T.DoubleType()),
+])
+
+
+def sensor_maxima(telemetry: DataFrame, run: RunConfig) -> DataFrame:
+    """What the day's irradiation needs to know of a batch of readings: one row for each sensor."""
+    value, today = F.col(run.irradiation_field), F.col("time_utc") >= wall_clock(run.local_midnight_utc)
+    return (weather_series(telemetry, run).groupBy("database", "measurement", "deviceCode")
+            .agg(F.max(value.isNotNull()).alias("has_value"), F.max(today).alias("read_today"),
+                 F.max(F.when(today, value)).alias("max_qx012")))
+
+
+def irradiation_so_far(sensors: DataFrame, run: RunConfig) -> DataFrame:
+    """The daily irradiation from the ``sensor_maxima`` of all batches; repeated ones change nothing."""
+    series = sensors.where("has_value").select("database", "measurement").distinct()
+    return (sensors.where("read_today").join(series, ["database", "measurement"])
+            .groupBy("database", "measurement", "deviceCode").agg(F.max("max_qx012").alias("max_qx012"))
+            .select("database", "measurement", station_from_measurement("measurement", run.weather_suffix).alias("station_code"),
+                    "deviceCode", F.lit(run.as_of).alias("date"), "max_qx012"))
+
+
 class LossUpdates:
     """Republish day D's loss as today's inverter rows and telemetry arrive."""
 
@@ -161,7 +190,8 @@ class LossUpdates:
         self.loss = loss
         self.run = run
         self.today = VersionedTable(spark, f"{self.root}/arrived_today", schemas.INVERTER_TODAY)
-        self.telemetry = VersionedTable(spark, f"{self.root}/arrived_telemetry", schemas.TELEMETRY)
+        self.sensors = VersionedTable(spark, f"{self.root}/sensors", SENSORS)
+        self.one_at_a_time = Lock()  # so that the last update has seen everything
 
     @cached_property
     def generation(self) -> DataFrame:
@@ -170,28 +200,31 @@ class LossUpdates:
 
     def republish(self) -> None:
         inputs = DailyInputs(self.static.station_log, self.static.devices, self.static.inverter_history,
-                             self.today.read(), self.telemetry.read())
-        plan = DailyPlan(inputs, self.run, precomputed={"station_daily_generation": self.generation})
+                             self.today.read(), self.static.telemetry)
+        plan = DailyPlan(inputs, self.run, precomputed={"station_daily_generation": self.generation,
+                                                        "daily_irradiation": irradiation_so_far(self.sensors.read(), self.run)})
         replace_day(self.loss, plan.curtailment_loss, self.run.as_of)
 
     def _on_batch(self, table: VersionedTable, stream: str, relevant):
         def handle(batch: DataFrame, batch_id: int) -> None:
-            if batch_id > table.last_stream_batch(stream):
-                table.append(relevant(batch), stream_batch=(stream, batch_id))
-            self.republish()
+            with self.one_at_a_time:
+                if batch_id > table.last_stream_batch(stream):
+                    table.append(relevant(batch), stream_batch=(stream, batch_id))
+                self.republish()
         return handle
 
     def run_until_caught_up(self, today_path: str, telemetry_path: str,
                             files_per_batch: int | None = None) -> None:
-        run = self.run
+        """Read what has arrived since the last call, both streams side by side."""
+        run, queries = self.run, []
         todays = lambda df: df.where(F.col("data_date") == F.lit(run.as_of))
-        recent = lambda df: df.where(parse_utc("time") > wall_clock(run.telemetry_from))
         for stream, path, table, schema, relevant in (
                 ("inverter_today", today_path, self.today, schemas.INVERTER_TODAY, todays),
-                ("telemetry", telemetry_path, self.telemetry, schemas.TELEMETRY, recent)):
-            query = (read_stream(self.spark, path, schema, files_per_batch).writeStream
-                     .foreachBatch(self._on_batch(table, stream, relevant))
-                     .option("checkpointLocation", f"{self.root}/checkpoints/{stream}")
-                     .trigger(availableNow=True)
-                     .start())
+                ("telemetry", telemetry_path, self.sensors, schemas.TELEMETRY, lambda df: sensor_maxima(df, run))):
+            queries.append(read_stream(self.spark, path, schema, files_per_batch).writeStream
+                           .foreachBatch(self._on_batch(table, stream, relevant))
+                           .option("checkpointLocation", f"{self.root}/checkpoints/{stream}")
+                           .trigger(availableNow=True)
+                           .start())
+        for query in queries:
             _run_to_end(query)

@@ -4,9 +4,12 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
+from curtailwatch import jobs
 from curtailwatch import schemas
 from curtailwatch.config import RunConfig
 from curtailwatch.sources import history_store as hs
+from curtailwatch.sources.publish import loss_table
+from curtailwatch.sources.tables import DailyInputs, read_table, table_path
 from curtailwatch.streaming import ingest
 
 D = date(2024, 1, 30)
@@ -101,3 +104,19 @@ def test_a_day_in_two_arrivals_and_a_backfill_between_them(spark, tmp_path):
     assert held() == whole and store.streamed_days() == []
     ingest.stream_history_ingest(spark, source, store, checkpoint, RUN)
     assert held() == whole
+
+
+def test_losses_after_several_batches_and_a_restart(spark, data_root, tmp_path):
+    folder, run = f"{data_root}/sf0.001", RunConfig.scheduled(date(2026, 5, 20))
+    loss, feeds = loss_table(spark, str(tmp_path / "loss")), ("inverter_today", "telemetry")
+    loss.take_over(table_path(folder, "limit_loss"))
+    for part in range(2):  # the second half arrives while nothing runs, telemetry in two files
+        for name in feeds:
+            rows = spark.read.parquet(table_path(folder, name))
+            (rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == part).repartition(2 if name == "telemetry" else 1)
+             .write.mode("append").parquet(str(tmp_path / name)))
+        updates = ingest.LossUpdates(spark, str(tmp_path / "updates"), DailyInputs.from_folder(spark, folder), loss, run)
+        updates.run_until_caught_up(*(str(tmp_path / name) for name in feeds), files_per_batch=1)
+    found = sorted((r.station_code, r.report_date, round(r.limit_power, 6)) for r in loss.read().collect())
+    want = sorted((r.station_code, r.report_date, round(r.limit_power, 6)) for r in jobs.publish_daily_loss(spark, folder, run).collect())
+    assert found == want and len(want) > read_table(spark, folder, "limit_loss").where("report_date < '2026-05-20'").count()
