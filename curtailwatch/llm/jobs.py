@@ -94,10 +94,10 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def rated(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every row of ``docs`` in struct ``doc``, with struct ``rating`` by a model fitted on ``labels``.
 
-    A label's grade is 2 for good and harmless text, 1 for text that lacks one
-    of the two and 0 for text that lacks both.
+    A label's grade is 2 for good text, 1 for poor but harmless text and 0 for
+    toxic text, however well written.
     """
-    grades = labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+    grades = labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, F.col("quality") + 1).alias("grade"))
     return docs.select(row_of(docs.columns).alias("doc"), quality_rating(fit_ratings(docs, grades), F.col("text")).alias("rating"))
 
 

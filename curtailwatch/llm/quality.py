@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from curtailwatch.llm.imatch import PLAIN
 
 BUCKETS = 1 << 20
+#: Thresholds stay at least this far apart, so that every grade keeps a chance.
+LEAST_STEP = 0.01
 #: Writes letters as X or x and digits as 0, to tell how words look.
 SHAPE = bytes(88 if 65 <= b <= 90 else 120 if 97 <= b <= 122 or b > 127 else 48 if 48 <= b <= 57 else b for b in range(256))
 
@@ -57,7 +59,7 @@ class OrdinalModel:
 
 def fit(rows: list[np.ndarray], grades: np.ndarray, penalty: float = 4.0, rate: float = 0.1,
         passes: int = 5, room: int = 100) -> OrdinalModel:
-    """Fit row by row with steps that shrink for buckets seen often (FTRL-Proximal).
+    """Fit the likelihood of the grades row by row, with steps that shrink for buckets seen often (FTRL-Proximal).
 
     ``penalty`` is the summed error that a bucket must explain before it gets a
     weight, so words without meaning stay at zero.  Rows with more than
@@ -70,17 +72,22 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, penalty: float = 4.0, rate:
     seen_t = np.ones(top)
     for turn in range(passes):
         for k in np.random.default_rng(turn).permutation(len(rows)):
-            own = rows[k]
-            # Each threshold is a yes-or-no question, answered with the shared score.
-            errors = _logistic(weights[own].sum() - thresholds) - (grades[k] > np.arange(top))
-            slope = errors.sum() * min(1.0, room / max(len(own), 1))
+            own, grade = rows[k], grades[k]
+            # The likelihood of a grade is the chance of at least it, less the chance of more.
+            chances = np.concatenate([[1.0], _logistic(weights[own].sum() - thresholds), [0.0]])
+            least, more = chances[grade:grade + 2]
+            slope = (least + more - 1) * min(1.0, room / max(len(own), 1))
             before = seen[own]
             now = before + slope * slope
             pulled = pull[own] + slope - (np.sqrt(now) - np.sqrt(before)) / rate * weights[own]
             seen[own], pull[own] = now, pulled
             weights[own] = -np.sign(pulled) * np.maximum(np.abs(pulled) - penalty, 0) / ((1 + np.sqrt(now)) / rate)
-            seen_t += errors ** 2
-            thresholds = np.sort(thresholds + rate * errors / np.sqrt(seen_t))
+            slopes = np.zeros(top + 2)  # of the thresholds, with one more at either end
+            slopes[grade:grade + 2] = np.array([least * (1 - least), -more * (1 - more)]) / max(least - more, 1e-6)
+            seen_t += slopes[1:-1] ** 2
+            thresholds -= rate * slopes[1:-1] / np.sqrt(seen_t)
+            for j in range(1, top):
+                thresholds[j] = max(thresholds[j], thresholds[j - 1] + LEAST_STEP)
     return OrdinalModel(weights.astype("f4"), thresholds)
 
 

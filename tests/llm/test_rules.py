@@ -1,5 +1,6 @@
 """Quality rules, licences, shards and the classifier on small made-up rows."""
 
+import os
 import random
 import re
 from collections import Counter
@@ -7,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from curtailwatch.llm.jobs import document_shards
+from curtailwatch.llm.jobs import document_shards, rated, table
 from curtailwatch.llm.licences import licence_scan
 from curtailwatch.llm.line_rules import LineRules, frequent_lines, line_verdicts, text_measures, without_lines
 from curtailwatch.llm.quality import features, fit, fit_ratings, quality_rating
@@ -136,3 +137,14 @@ def test_classifier_learns_ordered_grades(spark):
     rated = docs.select("doc_id", quality_rating(fit_ratings(docs, ratings), F.col("text")).alias("r")).collect()
     assert len(rated) == 901
     assert np.corrcoef([r.r.expected_grade for r in rated[:900]], grades)[0, 1] > 0.9
+
+
+def test_ratings_hold_for_labels_left_out_of_the_fit(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = table(spark, folder, "labels").dropna()
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    docs = table(spark, folder, "documents").join(labels, "doc_id")
+    kept = (rated(docs, labels.filter(~held_out)).select("doc.*", "rating.top_probability").filter(held_out)
+            .groupBy("quality", "toxic").agg(F.avg((F.col("top_probability") >= 0.5).cast("int")).alias("share")))
+    share = {(r.quality, r.toxic): r.share for r in kept.collect()}
+    assert share[1, 0] > 0.97 and share[1, 1] < 0.25 and share[0, 0] < 0.25
