@@ -1,10 +1,11 @@
 """I-Match fingerprints: texts with nearly the same telling terms get nearly the same fingerprint.
 
 Terms in few or in very many documents say little about which text this is, so
-only those within a band of inverse document frequency are kept.  Their hashes
-are put in order and hashed again under many randomised lexicons.  Each lexicon
-comes in nested halves; a text uses the smallest that still holds one of its
-terms, so that long and short texts are told apart equally well.
+only those within a band of inverse document frequency are kept.  A text's
+distinct terms are put in order, and those in each of many randomised subsets
+of the lexicon are hashed together.  An edit changes the hashes of the subsets
+that hold an added or removed term.  Subsets come in several sizes, so that some
+of them hold one or a few terms of a text, whether it is long or short.
 """
 
 from __future__ import annotations
@@ -15,20 +16,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from curtailwatch.llm.columns import quoted
 
 #: Lower-cases A-Z, and turns ASCII other than letters and digits into spaces.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
-#: Lexicons, each giving one byte of a fingerprint.
-LEXICONS = 64
-#: A text with fewer terms of the lexicon uses all its terms.
-FEW = 8
+#: Subsets of the lexicon, each giving one byte of a fingerprint.  A term is in a
+#: subset with a chance of one half to this power.
+HALVINGS = np.repeat(np.arange(3, 9, dtype="u8"), 32)
 #: Terms that a task counts before it hands them on.
 COUNTED = 400_000
-#: Cells of (term, lexicon) worked on at once.
+#: Cells of (subset, term) worked on at once.
 CELLS = 1 << 20
 
 
@@ -70,29 +71,29 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-SEEDS = _mixed(np.arange(1, LEXICONS + 1, dtype="u8") * np.uint64(0x9E3779B97F4A7C15))
+SEEDS = _mixed(np.arange(1, len(HALVINGS) + 1, dtype="u8") * np.uint64(0x9E3779B97F4A7C15))
 
 
 def fingerprint(text: str, lexicon: dict[bytes, int]) -> str:
-    """``LEXICONS`` bytes in hexadecimal digits.
+    """One byte for each subset, in hexadecimal digits; zero if the subset holds no term of the text.
 
-    A term is in the j-th half of a lexicon if the first j bits of its hash
-    under the lexicon's seed are zero.  A text without terms gives zeros.
+    ``lexicon`` maps terms to their hashes.  A text without any term of the
+    lexicon is known by all its terms, and one without terms gives zeros.
     """
     own = terms(text)
-    hashes = [lexicon[t] for t in own if t in lexicon]
-    if len(hashes) < FEW:
-        hashes = [xxhash.xxh64_intdigest(t) for t in own]
-    if not hashes:
-        return "00" * LEXICONS
+    hashes = [lexicon[t] for t in own if t in lexicon] or [xxhash.xxh64_intdigest(t) for t in own]
     ordered = np.sort(np.array(hashes, dtype="u8"))
-    parts, step = [], max(1, CELLS // len(ordered))
-    for at in range(0, LEXICONS, step):
-        placed = _mixed(ordered[:, None] ^ SEEDS[at:at + step])
-        depth = np.frexp(placed.astype("f8"))[1]  # 64 less the leading zeros
-        chosen = depth == depth.min(axis=0)
-        parts.append(_mixed(np.where(chosen, placed, np.uint64(0)).sum(axis=0, dtype="u8")) >> np.uint64(56))
-    return np.concatenate(parts).astype("u1").tobytes().hex()
+    found, step = bytearray(len(SEEDS)), max(1, CELLS // max(len(ordered), 1))
+    for at in range(0, len(SEEDS), step):
+        held = _mixed(SEEDS[at:at + step, None] ^ ordered) >> (np.uint64(64) - HALVINGS[at:at + step, None]) == 0
+        chosen = memoryview(ordered[np.nonzero(held)[1]]).cast("B")
+        ends = 8 * held.sum(axis=1).cumsum()
+        start = 0
+        for k, end in enumerate(ends.tolist(), at):
+            if end > start:
+                found[k] = 1 + xxhash.xxh64_intdigest(chosen[start:end]) % 255
+            start = end
+    return found.hex()
 
 
 def with_fingerprints(docs: DataFrame, lexicon: list[bytes], columns: dict[str, str]) -> DataFrame:
@@ -116,8 +117,15 @@ def with_fingerprints(docs: DataFrame, lexicon: list[bytes], columns: dict[str,
         run, ", ".join(map(" ".join, zip(names, types)))).toDF(*kept, *columns.values())
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """The share of lexicons under which two fingerprints agree, from 0 to 1."""
-    same = F.filter(F.sequence(F.lit(1), F.lit(2 * LEXICONS), F.lit(2)),
-                    lambda i: F.substring(a, i, F.lit(2)) == F.substring(b, i, F.lit(2)))
-    return F.when(a == b, 1.0).otherwise(F.size(same) / LEXICONS)
+@F.arrow_udf(DoubleType())
+def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
+    """How alike two fingerprints are, from 0 to 1: the share of subsets with equal hashes.
+
+    Subsets that hold no term of either text don't count.  Equal fingerprints give 1.
+    """
+    if not len(a):
+        return pa.array([], pa.float64())
+    left, right = (np.frombuffer(bytes.fromhex("".join(c.to_pylist())), dtype="u1").reshape(len(c), -1) for c in (a, b))
+    same, held = left == right, (left | right) != 0
+    share = (same & held).sum(axis=1) / np.maximum(held.sum(axis=1), 1)
+    return pa.array(np.where(same.all(axis=1), 1.0, share))

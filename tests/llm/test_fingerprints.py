@@ -2,11 +2,12 @@
 
 import random
 
+import xxhash
 from pyspark.sql import functions as F
 
 from curtailwatch.llm.components import connected_components
 from curtailwatch.llm.fingerprints import shingles, simhash
-from curtailwatch.llm.imatch import band_lexicon, likeness, with_fingerprints
+from curtailwatch.llm.imatch import HALVINGS, SEEDS, band_lexicon, fingerprint, likeness, with_fingerprints
 from curtailwatch.llm.near_duplicates import allocate_thresholds, linked_fingerprints, near_duplicate_groups
 
 
@@ -77,3 +78,30 @@ def test_imatch_tells_edits_from_other_texts(spark):
                                            likeness(F.col("a"), F.col("c")).alias("other")).collect()}
     assert all(found[k].edited > found[k].other + 0.2 for k in range(60))
     assert found[98].edited == found[98].other == found[99].edited == 1.0
+
+
+def plain_fingerprint(text, lexicon):
+    """The fingerprint by a loop over subsets and sorted terms."""
+    mask = 2**64 - 1
+    own = {"".join(c for c in w).encode() for w in text.lower().split()}
+    hashes = sorted([lexicon[t] for t in own if t in lexicon] or [xxhash.xxh64_intdigest(t) for t in own])
+    found = []
+    for seed, halvings in zip(map(int, SEEDS), map(int, HALVINGS)):
+        held = []
+        for h in hashes:
+            v = h ^ seed
+            v = (v ^ v >> 30) * 0xBF58476D1CE4E5B9 & mask
+            if (v ^ v >> 29) < 1 << 64 - halvings:
+                held.append(h.to_bytes(8, "little"))
+        found.append(1 + xxhash.xxh64_intdigest(b"".join(held)) % 255 if held else 0)
+    return bytes(found).hex()
+
+
+def test_fingerprints_hash_the_sorted_terms_of_each_subset(monkeypatch):
+    rng = random.Random(4)
+    lexicon = {t: xxhash.xxh64_intdigest(t) for t in (b"w%d" % k for k in range(200))}
+    texts = ["", "w1", "W1 w1", "other", "other words"] + [" ".join(f"w{rng.randrange(300)}" for _ in range(n)) for n in (3, 30, 900)]
+    want = [plain_fingerprint(t, lexicon) for t in texts]
+    assert [fingerprint(t, lexicon) for t in texts] == want and want[1] == want[2]
+    monkeypatch.setattr("curtailwatch.llm.imatch.CELLS", 500)  # long texts are worked on in parts
+    assert [fingerprint(t, lexicon) for t in texts] == want
