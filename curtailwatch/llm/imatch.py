@@ -24,12 +24,13 @@ from curtailwatch.llm.columns import quoted
 
 #: Lower-cases A-Z, and turns ASCII other than letters and digits into spaces.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
-#: Subsets of the lexicon, each giving one byte of a fingerprint.  A term is in a
-#: subset with a chance of one half to this power.
-HALVINGS = np.repeat(np.arange(3, 9, dtype="u8"), 32)
+#: Ways to draw subsets of the lexicon; each gives one subset of every size.
+DRAWS = 32
+#: A subset holds each term with a chance of one half to one of these powers.
+HALVINGS = range(5, 9)
 #: Terms that a task counts before it hands them on.
 COUNTED = 400_000
-#: Cells of (subset, term) worked on at once.
+#: Cells of (draw, term) worked on at once.
 CELLS = 1 << 20
 
 
@@ -71,7 +72,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-SEEDS = _mixed(np.arange(1, len(HALVINGS) + 1, dtype="u8") * np.uint64(0x9E3779B97F4A7C15))
+SEEDS = _mixed(np.arange(1, DRAWS + 1, dtype="u8") * np.uint64(0x9E3779B97F4A7C15))
 
 
 def fingerprint(text: str, lexicon: dict[bytes, int]) -> str:
@@ -83,16 +84,19 @@ def fingerprint(text: str, lexicon: dict[bytes, int]) -> str:
     own = terms(text)
     hashes = [lexicon[t] for t in own if t in lexicon] or [xxhash.xxh64_intdigest(t) for t in own]
     ordered = np.sort(np.array(hashes, dtype="u8"))
-    found, step = bytearray(len(SEEDS)), max(1, CELLS // max(len(ordered), 1))
-    for at in range(0, len(SEEDS), step):
-        held = _mixed(SEEDS[at:at + step, None] ^ ordered) >> (np.uint64(64) - HALVINGS[at:at + step, None]) == 0
-        chosen = memoryview(ordered[np.nonzero(held)[1]]).cast("B")
-        ends = 8 * held.sum(axis=1).cumsum()
-        start = 0
-        for k, end in enumerate(ends.tolist(), at):
-            if end > start:
-                found[k] = 1 + xxhash.xxh64_intdigest(chosen[start:end]) % 255
-            start = end
+    found, step = bytearray(DRAWS * len(HALVINGS)), max(1, CELLS // max(len(ordered), 1))
+    for at in range(0, DRAWS, step):
+        placed = _mixed(SEEDS[at:at + step, None] ^ ordered)
+        draw, term = np.nonzero(placed >> np.uint64(64 - HALVINGS[0]) == 0)
+        placed = placed[draw, term]
+        for size, halvings in enumerate(HALVINGS):
+            held = placed >> np.uint64(64 - halvings) == 0
+            chosen = ordered[term[held]].tobytes()
+            start = 0
+            for k, end in enumerate((8 * np.bincount(draw[held]).cumsum()).tolist(), size * DRAWS + at):
+                if end > start:
+                    found[k] = 1 + xxhash.xxh64_intdigest(chosen[start:end]) % 255
+                start = end
     return found.hex()
 
 

@@ -1,5 +1,6 @@
 """SimHash groups against a comparison of all pairs, and I-Match likeness."""
 
+import itertools
 import random
 
 import xxhash
@@ -86,7 +87,7 @@ def plain_fingerprint(text, lexicon):
     own = {"".join(c for c in w).encode() for w in text.lower().split()}
     hashes = sorted([lexicon[t] for t in own if t in lexicon] or [xxhash.xxh64_intdigest(t) for t in own])
     found = []
-    for seed, halvings in zip(map(int, SEEDS), map(int, HALVINGS)):
+    for halvings, seed in itertools.product(HALVINGS, map(int, SEEDS)):
         held = []
         for h in hashes:
             v = h ^ seed
