@@ -9,12 +9,17 @@ predicates that reach the Parquet scan.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curtailwatch.config import RunConfig
 from curtailwatch.functions import curtailed_flag
 
+#: Inverter rows that one task groups or sorts at a time.
+ROWS_A_TASK = 250_000
+
 
 def curtailed_stations(station_log: DataFrame, run: RunConfig) -> DataFrame:
     """Distinct stations with a non-zero curtailment since D-lookback.
@@ -65,6 +70,15 @@ def history_window(history: DataFrame, run: RunConfig) -> DataFrame:
     return history.where(F.col("report_date").between(F.lit(run.window_start), F.lit(run.window_end)))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks ``rows`` should be dealt to, so that each holds some ``ROWS_A_TASK`` whatever the table's size.
+
+    Inverter rows shrink to a few bytes each in files and shuffles, so tasks that
+    Spark sizes by these bytes would hold many millions of rows.
+    """
+    return max(1, ceil(rows.count() / ROWS_A_TASK))
+
+
 def clean_inverter_history(history: DataFrame, run: RunConfig) -> DataFrame:
     """Window rows with positive energy, ``device_code`` renamed for joining.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curtailwatch.config import RunConfig
-from curtailwatch.operators.scope import clean_inverter_history
+from curtailwatch.operators.scope import clean_inverter_history, history_window, task_count
 
 STATION_DAY = ["station_code", "report_date"]
 INVERTER = ["station_code", "device_full_code"]
@@ -179,10 +179,12 @@ def template_candidates(history: DataFrame, devices: DataFrame, station_log: Dat
     known = (devices.where(F.col("device_type_code").isin(*run.inverter_types)).groupBy(*INVERTER)
              .agg(F.coalesce(F.max(F.col("template_machine") == 1), F.lit(False)).alias("is_template")))
     energy, capacity = F.col("inverter_actual_power"), F.col("device_capacity")
-    hours = (history.where((energy > 0) & (capacity > 0))
-             .join(free_days(station_log, run), STATION_DAY, "left_semi")
-             .withColumnRenamed("device_code", "device_full_code").join(known, INVERTER)
-             .groupBy(*STATION_DAY, "device_full_code", "is_template").agg(F.avg(energy / capacity).alias("hours")))
+    usable = history_window(history, run).where((energy > 0) & (capacity > 0)).withColumnRenamed("device_code", "device_full_code")
+    tasks = task_count(usable)
+    hours = (usable.repartition(tasks, *INVERTER).join(known.repartition(tasks, *INVERTER), INVERTER)
+             .groupBy(*STATION_DAY, "device_full_code", "is_template").agg(F.avg(energy / capacity).alias("hours"))
+             .repartition(tasks, *STATION_DAY)
+             .join(free_days(station_log, run).repartition(tasks, *STATION_DAY), STATION_DAY, "left_semi"))
     medians = hours.groupBy(*STATION_DAY).agg(F.median("hours").alias("median"))
     days = medians.groupBy("station_code").agg(F.count(F.lit(1)).alias("days"))
     own = (hours.join(medians, STATION_DAY).groupBy(*INVERTER, "is_template")

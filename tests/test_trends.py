@@ -1,5 +1,6 @@
 """Trend reports against plain Python over the same tables."""
 
+import re
 from collections import defaultdict
 from datetime import date, timedelta
 from statistics import fmean, median
@@ -8,7 +9,8 @@ import pytest
 
 from curtailwatch import jobs
 from curtailwatch.config import RunConfig
-from curtailwatch.sources.tables import read_table
+from curtailwatch.operators import scope
+from curtailwatch.sources.tables import TABLE_SCHEMAS, read_table
 
 D = date(2026, 5, 20)
 RUN = RunConfig.scheduled(D)
@@ -217,3 +219,18 @@ def test_irradiation_cross_check(spark, folder, monkeypatch):
         found = {(r[0], r[1]): tuple(r[2:]) for r in jobs.irradiation_cross_check(spark, folder, RUN).collect()}
         assert found.keys() == want.keys() and any(w[1] for w in want.values())
         assert all(close(a, b) for k in want for a, b in zip(found[k], want[k]))
+
+
+@pytest.mark.parametrize("report", ["template_candidates"])
+def test_tasks_grow_in_number_with_the_inverter_rows(spark, tmp_path, monkeypatch, report):
+    monkeypatch.setattr(scope, "ROWS_A_TASK", 50, raising=False)
+    days = [D - timedelta(days=k + 1) for k in range(50)]
+    tables = {
+        "inverter_history": [(1, f"i{k}", day, 10.0, 5.0) for k in range(20) for day in days],
+        "devices": [(1, f"i{k}", None, 201, int(k == 0), 10.0) for k in range(20)],
+        "station_log": [(1, None, day, 4.0, 0.0, 1) for day in days],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    plan = getattr(jobs, report)(spark, str(tmp_path), RUN)._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"hashpartitioning\(station_code#\d+L, device_\w+#\d+, 20\), REPARTITION_BY_NUM", plan)
