@@ -90,12 +90,12 @@ def free_days(station_log: DataFrame, run: RunConfig) -> DataFrame:
             .where("not curtailed").drop("curtailed"))
 
 
-def beside_templates(history: DataFrame, devices: DataFrame, station_log: DataFrame, run: RunConfig) -> DataFrame:
+def beside_templates(history: DataFrame, devices: DataFrame, station_log: DataFrame, run: RunConfig, tasks: int) -> DataFrame:
     """Each ordinary inverter's output on every free day, beside its station's ``template_hours``.
 
     ``hours`` adds up the equivalent hours of its ``n`` usable rows, and
     ``most`` is its largest energy.  An inverter with any row as template is one,
-    and one without a flag is left out.
+    and one without a flag is left out.  Inverter rows are dealt to ``tasks`` tasks.
     """
     flag = F.when(F.col("template_machine") == 1, 1).when(F.col("template_machine") == 0, 0)
     roles = (devices.where(F.col("device_type_code").isin(*run.inverter_types))
@@ -103,16 +103,16 @@ def beside_templates(history: DataFrame, devices: DataFrame, station_log: DataFr
              .where("template is not null"))
     energy, capacity = F.col("inverter_actual_power"), F.col("device_capacity")
     usable = (energy > 0) & (capacity > 0)
-    daily = (history.where(F.col("report_date").between(F.lit(run.window_start), F.lit(run.window_end)))
-             .join(roles, ["station_code", "device_code"])
+    daily = (history_window(history, run).repartition(tasks, "station_code", "device_code")
+             .join(roles.repartition(tasks, "station_code", "device_code"), ["station_code", "device_code"])
              .groupBy(*STATION_DAY, "device_code", "template")
              .agg(F.sum(F.when(usable, energy)).alias("energy"), F.sum(F.when(usable, capacity)).alias("capacity"),
                   F.sum(F.when(usable, energy / capacity)).alias("hours"), F.count(F.when(usable, 1)).alias("n"),
                   F.max(energy).alias("most")))
     days = (daily.where("template = 1").groupBy(*STATION_DAY)
             .agg((F.sum("energy") / F.sum("capacity")).alias("template_hours")).where("template_hours is not null")
-            .join(free_days(station_log, run), STATION_DAY, "left_semi"))
-    return (daily.where("template = 0").join(days, STATION_DAY)
+            .join(free_days(station_log, run), STATION_DAY, "left_semi").repartition(tasks, *STATION_DAY))
+    return (daily.where("template = 0").repartition(tasks, *STATION_DAY).join(days, STATION_DAY)
             .withColumnRenamed("device_code", "device_full_code"))
 
 
@@ -128,7 +128,7 @@ def inverter_health(history: DataFrame, devices: DataFrame, station_log: DataFra
     def ratio(half):
         return F.sum(F.when(half, F.col("hours"))) / F.sum(F.when(half & (F.col("n") > 0), F.col("n") * F.col("template_hours")))
 
-    return (beside_templates(history, devices, station_log, run)
+    return (beside_templates(history, devices, station_log, run, task_count(history_window(history, run)))
             .groupBy(*INVERTER)
             .agg(ratio(~late).alias("early_ratio"), ratio(late).alias("late_ratio"),
                  F.count(F.when(F.col("most") == 0, 1)).alias("offline_days"))
@@ -152,8 +152,10 @@ def inverter_decline_onset(history: DataFrame, devices: DataFrame, station_log:
     whole = Window.partitionBy(*INVERTER)
     earlier = whole.orderBy("report_date").rowsBetween(Window.unboundedPreceding, -1)
     off, n, k = F.col("off"), F.col("days"), F.col("days_before")
-    values = (beside_templates(history, devices, station_log, run).where("n > 0")
+    tasks = task_count(history_window(history, run))
+    values = (beside_templates(history, devices, station_log, run, tasks).where("n > 0")
               .select(*INVERTER, "report_date", (F.col("hours") / F.col("n") / F.col("template_hours")).alias("value"))
+              .repartition(tasks, *INVERTER)
               .withColumn("mean", F.avg("value").over(whole)).withColumn("off", F.col("value") - F.col("mean"))
               .select(*INVERTER, "report_date", "mean", F.count(off).over(whole).alias("days"), F.sum(off).over(whole).alias("sum"),
                       F.sum(off * off).over(whole).alias("squares"), F.count(off).over(earlier).alias("days_before"),
