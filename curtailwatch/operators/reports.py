@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curtailwatch.config import RunConfig
+from curtailwatch.operators.scope import task_count
 
 DEVICE_KEYS = ["station_code", "device_full_code"]
 
@@ -42,14 +43,16 @@ def template_offline_days(clean_history: DataFrame, devices: DataFrame, run: Run
     a missing row.  Stations whose master lists no template are left out.
     """
     master = devices.where(F.col("device_type_code").isin(*run.inverter_types))
-    flags = master.select(*DEVICE_KEYS, "template_machine")
+    roles = (master.groupBy(*DEVICE_KEYS)
+             .agg(F.coalesce(F.max(F.col("template_machine") == 1), F.lit(False)).alias("template"),
+                  F.max(F.col("template_machine") == 0).alias("ordinary")))
     with_template = master.where(F.col("template_machine") == 1).select("station_code").distinct()
-    per_day = (clean_history
-               .join(flags, DEVICE_KEYS, "inner")
+    tasks = task_count(clean_history)
+    producing = clean_history.select(*DEVICE_KEYS, "report_date").repartition(tasks, *DEVICE_KEYS).distinct()
+    per_day = (producing
+               .join(roles.repartition(tasks, *DEVICE_KEYS), DEVICE_KEYS, "inner")
                .groupBy("station_code", "report_date")
-               .agg(F.max(F.coalesce(F.col("template_machine") == 1, F.lit(False))).alias("template_producing"),
-                    F.countDistinct(F.when(F.col("template_machine") == 0, F.col("device_full_code")))
-                    .alias("ordinary_producing")))
+               .agg(F.max("template").alias("template_producing"), F.count_if("ordinary").alias("ordinary_producing")))
     return (per_day
             .join(with_template, "station_code", "left_semi")
             .where(~F.col("template_producing") & (F.col("ordinary_producing") > 0))
