@@ -221,7 +221,7 @@ def test_irradiation_cross_check(spark, folder, monkeypatch):
         assert all(close(a, b) for k in want for a, b in zip(found[k], want[k]))
 
 
-@pytest.mark.parametrize("report", ["template_candidates", "inverter_decline_onset", "template_offline_days"])
+@pytest.mark.parametrize("report", ["template_candidates", "inverter_decline_onset", "template_offline_days", "inverter_health"])
 def test_tasks_grow_in_number_with_the_inverter_rows(spark, tmp_path, monkeypatch, report):
     monkeypatch.setattr(scope, "ROWS_A_TASK", 50, raising=False)
     days = [D - timedelta(days=k + 1) for k in range(50)]
