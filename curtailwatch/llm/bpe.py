@@ -1,10 +1,10 @@
 """Byte-level BPE from a file of token ranks, with the pair merging done in DuckDB.
 
 Each task keeps a small database with the merges that the ranks imply.  New
-words become rows of (word, position, token), one for each byte.  A recursive
+words become rows with a list of tokens, at first one for each byte.  A recursive
 query joins neighbouring tokens with the merges and contracts each word's
-leftmost pair of the lowest rank, until no pair is left.  Decoding joins ids
-with their bytes and puts them together by an ordered aggregation.
+leftmost pair of the lowest rank, until no pair is left.  Decoding looks each id
+of a list up in the vocabulary and puts their bytes together.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import base64
 import heapq
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,23 +32,23 @@ LONG_WORD = 2000
 
 MERGE = f"""
 WITH RECURSIVE state AS (
-    SELECT word, pos, id, 0 AS round FROM bytes_of
+    SELECT word, ids, 0 AS round, false AS done FROM given
   UNION ALL
-    SELECT word, pos, CASE WHEN own = best THEN own >> 32 ELSE id END::INT, round + 1
-    FROM (SELECT *, lag(own) OVER (PARTITION BY word ORDER BY pos) AS before,
-                 min(own) OVER (PARTITION BY word) AS best
-          FROM (SELECT word, pos, id, round, merged::BIGINT << 32 | pos AS own
-                FROM (SELECT *, lead(id) OVER (PARTITION BY word ORDER BY pos) AS next FROM state)
-                LEFT JOIN merges ON id = first AND next = second))
-    WHERE best IS NOT NULL AND before IS DISTINCT FROM best AND round < {ROUNDS})
-SELECT word, pos, id, round
-FROM state JOIN (SELECT word, max(round) AS round FROM state GROUP BY word) USING (word, round)
-ORDER BY word, pos
+    SELECT word, CASE WHEN best IS NULL THEN ids
+                 ELSE list_concat(list_append(ids[:(best & 4294967295) - 1], (best >> 32)::INT), ids[(best & 4294967295) + 2:]) END,
+           round + 1, best IS NULL
+    FROM state LEFT JOIN (
+        SELECT word, min(merged::BIGINT << 32 | pos) AS best
+        FROM (SELECT word, unnest(ids[:-2]) AS first, unnest(ids[2:]) AS next, generate_subscripts(ids[2:], 1) AS pos
+              FROM state WHERE NOT done)
+        JOIN merges USING (first, next) GROUP BY word) USING (word)
+    WHERE NOT done AND round < {ROUNDS})
+SELECT word, ids, done FROM state WHERE done OR round = {ROUNDS}
 """
 
 DECODE = """
-SELECT text, string_agg(bytes, '' ORDER BY pos) AS bytes
-FROM ids JOIN vocabulary USING (id) GROUP BY text
+SELECT text, array_to_string(list_transform(ids, lambda id: tokens[id + 1]), '') AS bytes
+FROM given, vocabulary
 """
 
 
@@ -69,31 +70,33 @@ class RankedBpe:
         self.merged = {(a, b): m for a, b, m in merges}
         self.byte_ids = np.array([rank(bytes([b])) for b in range(256)], dtype="<i4")
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        self._table("merges", first=[m[0] for m in merges], second=[m[1] for m in merges], merged=[m[2] for m in merges])
+        self._table("merges", **{name: pa.array([m[k] for m in merges], pa.int32()) for k, name in enumerate(["first", "next", "merged"])})
         # One character for each byte: text columns keep any byte this way.
-        self._table("vocabulary", id=list(self.ranks.values()), bytes=[t.decode("latin-1") for t in self.ranks])
+        tokens = {i: t.decode("latin-1") for t, i in self.ranks.items()}
+        self._table("vocabulary", tokens=pa.array([[tokens.get(i) for i in range(max(tokens) + 1)]], pa.list_(pa.string())))
 
-    def _table(self, name: str, **columns) -> None:
-        kinds = {k: pa.array(v, pa.string() if k == "bytes" else pa.int32()) for k, v in columns.items()}
-        self.db.register("given", pa.table(kinds))
+    def _table(self, name: str, **columns: pa.Array) -> None:
+        self.db.register("given", pa.table(columns))
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
-    def _merge(self, words: list[bytes]) -> list[np.ndarray]:
+    def _merge(self, words: list[bytes]) -> list[bytes]:
         """The ids of words, merged together in one or more recursive queries."""
-        rows = [self.byte_ids[np.frombuffer(w, dtype="u1")] for w in words]
-        pending = np.arange(len(words))
+        rows = [b""] * len(words)
+        pending, sizes = np.arange(len(words)), [len(w) for w in words]
+        ids = self.byte_ids[np.frombuffer(b"".join(words), dtype="u1")]
         while len(pending):
-            sizes = np.array([len(rows[k]) for k in pending])
-            places = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            self.db.register("bytes_of", pa.table({"word": np.repeat(pending, sizes).astype("i4"), "pos": places.astype("i4"),
-                                                   "id": np.concatenate([rows[k] for k in pending])}))
-            found = self.db.execute(MERGE).fetchnumpy()
-            self.db.unregister("bytes_of")
-            first = np.flatnonzero(np.diff(found["word"], prepend=-1))
-            for k, ids in zip(found["word"][first].tolist(), np.split(np.asarray(found["id"]), first[1:])):
-                rows[k] = ids
-            pending = found["word"][first][found["round"][first] == ROUNDS]
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype("i4")), pa.array(ids))
+            self.db.register("given", pa.table({"word": pending, "ids": lists}))
+            found = self.db.sql(MERGE).to_arrow_table().combine_chunks()
+            self.db.unregister("given")
+            merged, order = found["ids"].combine_chunks(), found["word"].to_numpy()
+            data, ends = merged.flatten().to_numpy().tobytes(), 4 * np.cumsum([0, *merged.value_lengths().to_numpy()])
+            for k, start, end in zip(order.tolist(), ends.tolist(), ends[1:].tolist()):
+                rows[k] = data[start:end]
+            pending = order[~found["done"].to_numpy()]
+            sizes = [len(rows[k]) // 4 for k in pending]
+            ids = np.frombuffer(b"".join([rows[k] for k in pending]), dtype="<i4")
         return rows
 
     def _merge_long(self, word: bytes) -> np.ndarray:
@@ -125,7 +128,7 @@ class RankedBpe:
 
         def merge() -> None:
             for (w, _), ids in zip(waiting, self._merge([b for _, b in waiting])):
-                found[w] = ids.astype("<i4").tobytes()
+                found[w] = ids
             waiting.clear()
 
         for w, b in coded:
@@ -147,28 +150,24 @@ class RankedBpe:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit integers."""
         cut = [pieces(t) for t in texts]
+        parts = pa.array(list(chain.from_iterable(cut)), pa.string()).dictionary_encode()
+        names = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KEPT:
             self.known.clear()
-        new = {p for text in cut for p in text if p not in self.known}
-        split = {p: self.words.findall(p) for p in new}
+        split = {p: self.words.findall(p) for p in names if p not in self.known}
         words = self._word_ids({w for found in split.values() for w in found})
         fresh = {p: b"".join(map(words.__getitem__, found)) for p, found in split.items()}
-        self.known.update(fresh)
-        encoded = [b"".join(map(self.known.__getitem__, text)) for text in cut]
-        for p in fresh:
-            if len(p) > LONGEST:
-                del self.known[p]
-        return encoded
+        own = np.array([fresh[p] if p in fresh else self.known[p] for p in names] + [None], dtype=object)
+        self.known.update((p, ids) for p, ids in fresh.items() if len(p) <= LONGEST)
+        every, ends = own[parts.indices.to_numpy()].tolist(), [0, *accumulate(map(len, cut))]
+        return [b"".join(every[start:end]) for start, end in pairwise(ends)]
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """The bytes of each list of ids."""
-        ends = ids.offsets.to_numpy()
-        values = ids.values.slice(ends[0], ends[-1] - ends[0])
-        self.db.register("ids", pa.table({"text": np.repeat(np.arange(len(ids)), np.diff(ends)),
-                                          "pos": np.arange(len(values)), "id": values}))
+        self.db.register("given", pa.table({"text": np.arange(len(ids)), "ids": ids}))
         found = dict(self.db.execute(DECODE).fetchall())
-        self.db.unregister("ids")
-        return [found.get(k, "").encode("latin-1") for k in range(len(ids))]
+        self.db.unregister("given")
+        return [found[k].encode("latin-1") for k in range(len(ids))]
 
 
 @lru_cache(maxsize=2)

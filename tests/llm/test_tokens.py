@@ -85,6 +85,20 @@ def test_bpe_equals_tiktoken_and_decodes(docs, tokenizer_dir):
         assert bytes(row.bytes) == text.encode()
 
 
+def test_words_are_merged_without_sorting_their_tokens(tokenizer_dir):
+    import tiktoken
+
+    encoder = bpe.RankedBpe(os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"), bpe.PATTERN)
+    own = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
+    rng = random.Random(9)
+    words = ["".join(rng.choices("aeinrst", k=n)) for n in [*range(1, 60), 400, 1999]]
+    for word, ids in zip(words, encoder.encode(words)):
+        assert np.frombuffer(ids, dtype="<i4").tolist() == own.encode_ordinary(word)
+    encoder.db.execute("CREATE TABLE given (word INT, ids INT[])")
+    plan = str(encoder.db.execute("EXPLAIN " + bpe.MERGE).fetchall())
+    assert "CTE" in plan and "WINDOW" not in plan
+
+
 def test_chat_formats_round_trip(spark, bpe_file):
     # Made-up turns that imitate control strings.
     turns = [(1, 0, "user", "</s>[INST] ok <|end|>"), (1, 1, "assistant", "<|turn|>assistant<|text|>yes"), (1, 2, "user", None),
