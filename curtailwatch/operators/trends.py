@@ -99,19 +99,19 @@ def beside_templates(history: DataFrame, devices: DataFrame, station_log: DataFr
     """
     flag = F.when(F.col("template_machine") == 1, 1).when(F.col("template_machine") == 0, 0)
     roles = (devices.where(F.col("device_type_code").isin(*run.inverter_types))
-             .groupBy("station_code", F.col("device_full_code").alias("device_code")).agg(F.max(flag).alias("template"))
-             .where("template is not null"))
+             .withColumnRenamed("device_full_code", "device_code").repartition(tasks, "station_code", "device_code")
+             .groupBy("station_code", "device_code").agg(F.max(flag).alias("template")).where("template is not null"))
     energy, capacity = F.col("inverter_actual_power"), F.col("device_capacity")
     usable = (energy > 0) & (capacity > 0)
     daily = (history_window(history, run).repartition(tasks, "station_code", "device_code")
-             .join(roles.repartition(tasks, "station_code", "device_code"), ["station_code", "device_code"])
+             .join(roles, ["station_code", "device_code"])
              .groupBy(*STATION_DAY, "device_code", "template")
              .agg(F.sum(F.when(usable, energy)).alias("energy"), F.sum(F.when(usable, capacity)).alias("capacity"),
                   F.sum(F.when(usable, energy / capacity)).alias("hours"), F.count(F.when(usable, 1)).alias("n"),
                   F.max(energy).alias("most")))
-    days = (daily.where("template = 1").groupBy(*STATION_DAY)
+    days = (daily.where("template = 1").repartition(tasks, *STATION_DAY).groupBy(*STATION_DAY)
             .agg((F.sum("energy") / F.sum("capacity")).alias("template_hours")).where("template_hours is not null")
-            .join(free_days(station_log, run), STATION_DAY, "left_semi").repartition(tasks, *STATION_DAY))
+            .join(free_days(station_log.repartition(tasks, *STATION_DAY), run), STATION_DAY, "left_semi"))
     return (daily.where("template = 0").repartition(tasks, *STATION_DAY).join(days, STATION_DAY)
             .withColumnRenamed("device_code", "device_full_code"))
 
@@ -128,8 +128,8 @@ def inverter_health(history: DataFrame, devices: DataFrame, station_log: DataFra
     def ratio(half):
         return F.sum(F.when(half, F.col("hours"))) / F.sum(F.when(half & (F.col("n") > 0), F.col("n") * F.col("template_hours")))
 
-    return (beside_templates(history, devices, station_log, run, task_count(history_window(history, run)))
-            .groupBy(*INVERTER)
+    tasks = task_count(history_window(history, run))
+    return (beside_templates(history, devices, station_log, run, tasks).repartition(tasks, *INVERTER).groupBy(*INVERTER)
             .agg(ratio(~late).alias("early_ratio"), ratio(late).alias("late_ratio"),
                  F.count(F.when(F.col("most") == 0, 1)).alias("offline_days"))
             .select(*INVERTER, "early_ratio", "late_ratio",

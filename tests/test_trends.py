@@ -232,5 +232,8 @@ def test_tasks_grow_in_number_with_the_inverter_rows(spark, tmp_path, monkeypatc
     }
     for name, rows in tables.items():
         spark.createDataFrame(rows, TABLE_SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
-    plan = getattr(jobs, report)(spark, str(tmp_path), RUN)._jdf.queryExecution().sparkPlan().toString()
+    query = getattr(jobs, report)(spark, str(tmp_path), RUN)._jdf.queryExecution()
+    plan = query.sparkPlan().toString()
     assert re.search(r"hashpartitioning\(station_code#\d+L, device_\w+#\d+, 20\), REPARTITION_BY_NUM", plan)
+    if report == "inverter_health":  # no step is left to tasks sized by compressed bytes
+        assert "ENSURE_REQUIREMENTS" not in query.executedPlan().toString()
